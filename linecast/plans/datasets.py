@@ -40,14 +40,22 @@ def regular_first_arrival(games: DataFrame) -> DataFrame:
     return first_arrival(regular, ["game_id"])
 
 
-def games_with_closing_line(games: DataFrame, game_lines: DataFrame) -> DataFrame:
-    """First-arriving regular-season games that have a closing line."""
-    return regular_first_arrival(games).join(closing_line(explode_quotes(game_lines)), "game_id", "inner")
+def games_with_closing_line(games: DataFrame, game_lines: DataFrame | None = None,
+                            quotes: DataFrame | None = None) -> DataFrame:
+    """First-arriving regular-season games that have a closing line.
+
+    Quotes come either from the raw ``game_lines`` deliveries or from an
+    already flattened quote table (the output of ``explode_quotes``).
+    """
+    if quotes is None:
+        quotes = explode_quotes(game_lines)
+    return regular_first_arrival(games).join(closing_line(quotes), "game_id", "inner")
 
 
-def totals_dataset(games: DataFrame, game_lines: DataFrame) -> DataFrame:
+def totals_dataset(games: DataFrame, game_lines: DataFrame | None = None,
+                   quotes: DataFrame | None = None) -> DataFrame:
     """Regular-season games with their closing line and over/under outcome."""
-    joined = games_with_closing_line(games, game_lines)
+    joined = games_with_closing_line(games, game_lines, quotes)
     total = points_total("home_points", "away_points")
     margin = total.cast("double") - F.col("closing_total")
     return joined.select(
@@ -115,18 +123,19 @@ def group_columns(group: tuple[tuple[str, str], ...]) -> list[str]:
     return [f"{side}_{suffix}" for side in ("home", "away") for _, suffix in group]
 
 
-def training_dataset(games: DataFrame, game_lines: DataFrame,
+def training_dataset(games: DataFrame, game_lines: DataFrame | None = None,
                      advanced_stats: DataFrame | None = None,
                      sp_ratings: DataFrame | None = None,
                      fpi_ratings: DataFrame | None = None,
-                     returning_production: DataFrame | None = None) -> DataFrame:
+                     returning_production: DataFrame | None = None,
+                     quotes: DataFrame | None = None) -> DataFrame:
     """Played regular-season games with line, efficiency and same-season ratings.
 
     The optional inputs are the flat tables (``flat_advanced_stats`` and so
     on); each one left out also leaves out its columns. Every game keeps
     exactly one row: each attached table is unique on its join key.
     """
-    base = games_with_closing_line(games, game_lines)
+    base = games_with_closing_line(games, game_lines, quotes)
     columns = list(TRAINING_BASE_COLUMNS)
     if advanced_stats is not None:
         stats = advanced_stats.drop("season")
