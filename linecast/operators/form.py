@@ -79,21 +79,19 @@ def _mean(h: Column, n: Column, value) -> Column:
 
 def history_at_instants(rows: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """Form statistics per ``(team, date)`` over the ``length`` latest earlier rows."""
-    dated = rows.where(F.col("date").isNotNull() & F.col("team").isNotNull())
-    latest = Window.partitionBy("team", "date").orderBy(F.col("game_id").desc())
-    tails = (dated.select("team", "date", "game_id", _history_item().alias("item"))
-             .withColumn("_r", F.row_number().over(latest))
-             .where(F.col("_r") <= length)
-             .groupBy("team", "date")
-             .agg(F.collect_list("item").alias("tail")))
+    tails = _instant_tails(rows, length)
     earlier = Window.partitionBy("team").orderBy("date").rowsBetween(-length, -1)
     gathered = tails.select(
         "team", "date", F.array_sort(F.flatten(F.collect_list("tail").over(earlier))).alias("prev"))
     h = F.slice("prev", F.greatest(F.size("prev") - (length - 1), F.lit(1)), length)
-    with_h = gathered.select("team", "date", h.alias("h"))
+    return form_statistics(gathered.select("team", "date", h.alias("h")))
+
+
+def form_statistics(with_history: DataFrame) -> DataFrame:
+    """Form columns from ``team, date, h`` where ``h`` is the array of history items."""
     h, n = F.col("h"), F.size("h")
     mean_total = _mean(h, n, lambda x: x["total"])
-    stats = with_h.select(
+    stats = with_history.select(
         "team", "date", n.cast("int").alias("n_hist"),
         _mean(h, n, lambda x: x["points_for"]).alias("avg_pts"),
         _mean(h, n, lambda x: x["points_against"]).alias("avg_pts_allowed"),
@@ -114,6 +112,47 @@ def history_at_instants(rows: DataFrame, length: int = HISTORY_LENGTH) -> DataFr
     )
 
 
+def _instant_tails(rows: DataFrame, length: int) -> DataFrame:
+    """Per ``(team, date)``: the at most ``length`` latest history items of that instant."""
+    dated = rows.where(F.col("date").isNotNull() & F.col("team").isNotNull())
+    latest = Window.partitionBy("team", "date").orderBy(F.col("game_id").desc())
+    return (dated.select("team", "date", "game_id", _history_item().alias("item"))
+            .withColumn("_r", F.row_number().over(latest))
+            .where(F.col("_r") <= length)
+            .groupBy("team", "date")
+            .agg(F.collect_list("item").alias("tail")))
+
+
+def form_before(rows: DataFrame, probes: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """Form statistics at arbitrary ``(team, date)`` probes, from rows strictly before them.
+
+    For every instant with history rows, the ``length`` latest rows up to and
+    including it are gathered from that instant and the ``length - 1`` before
+    it (each instant holds at least one row). A probe then takes the gathered
+    history of the latest instant strictly before it: the last non-null value
+    over the team's earlier instants, with probes ordered before history rows
+    of the same instant. Both windows run over one row per team and instant.
+    """
+    tails = _instant_tails(rows, length)
+    upto_w = Window.partitionBy("team").orderBy("date").rowsBetween(-(length - 1), 0)
+    upto = tails.select(
+        "team", "date", F.array_sort(F.flatten(F.collect_list("tail").over(upto_w))).alias("upto"))
+    upto = upto.select(
+        "team", "date", F.lit(1).alias("_kind"),
+        F.slice("upto", F.greatest(F.size("upto") - (length - 1), F.lit(1)), length).alias("upto"))
+    asks = (probes.where(F.col("date").isNotNull() & F.col("team").isNotNull())
+            .select("team", "date").distinct()
+            .select("team", "date", F.lit(0).alias("_kind"),
+                    F.lit(None).cast(upto.schema["upto"].dataType).alias("upto")))
+    before = Window.partitionBy("team").orderBy("date", "_kind").rowsBetween(
+        Window.unboundedPreceding, -1)
+    found = upto.unionByName(asks).select(
+        "team", "date", "_kind", F.last("upto", ignorenulls=True).over(before).alias("h"))
+    empty = F.array().cast(upto.schema["upto"].dataType)
+    return form_statistics(found.where(F.col("_kind") == 0).select(
+        "team", "date", F.coalesce(F.col("h"), empty).alias("h")))
+
+
 def rolling_team_form(rows: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """One row per dated team-game row with its form before kick-off."""
     hist = history_at_instants(rows, length)

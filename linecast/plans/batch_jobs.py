@@ -153,12 +153,3 @@ def load_training_csv(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.col(c))
     return header.select(*cols)
-
-
-def load_training_csv_query(spark: SparkSession, root: str) -> DataFrame:
-    training = datasets.training_dataset(read_table(spark, root, "games"),
-                                         read_table(spark, root, "game_lines"))
-    path = fresh_output_dir(spark, "training-csv")
-    write_csv(training, path)
-    loaded = load_training_csv(spark, path)
-    return loaded.select(*datasets.TRAINING_BASE_COLUMNS)

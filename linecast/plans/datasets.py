@@ -170,6 +170,10 @@ def totals_dataset_query(spark: SparkSession, root: str) -> DataFrame:
     return totals_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
 
 
+def closing_line_query(spark: SparkSession, root: str) -> DataFrame:
+    return closing_line(explode_quotes(read_table(spark, root, "game_lines")))
+
+
 def labelled_games_query(spark: SparkSession, root: str) -> DataFrame:
     return labelled_games(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
 

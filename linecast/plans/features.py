@@ -14,9 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecast.functions.columns import kickoff_timestamp
 from linecast.operators.flatten import flat_advanced_stats, flat_fpi_ratings, flat_sp_ratings
 from linecast.operators.form import (
-    FORM_COLUMNS, attach_form, history_at_instants, min_history, rolling_team_form, team_game_rows,
+    FORM_COLUMNS, attach_form, form_before, history_at_instants, min_history, rolling_team_form,
+    team_game_rows,
 )
 from linecast.operators.matchup import (
     FORM_FEATURES, RATING_FEATURES, with_form_features, with_rating_features,
@@ -24,7 +26,7 @@ from linecast.operators.matchup import (
 from linecast.operators.snapshot import (
     SNAPSHOT_VALUES, attach_prior_season, prior_columns, team_season_snapshot,
 )
-from linecast.plans.datasets import labelled_games
+from linecast.plans.datasets import games_with_closing_line, labelled_games
 from linecast.sources.tables import read_table
 
 _SIDE_FORM = ("avg_pts", "avg_pts_allowed", "avg_total", "std_total")
@@ -93,16 +95,49 @@ def modelled_games(inputs: FeatureInputs, minimum_history: int = 2) -> DataFrame
     return min_history(games_with_form(inputs), minimum_history)
 
 
-def feature_table(inputs: FeatureInputs, minimum_history: int = 2) -> DataFrame:
-    """``game_id``, ``date`` and the 76 feature-table columns for each modelled game."""
-    games = modelled_games(inputs, minimum_history)
-    rated = attach_prior_season(games, inputs.snapshot())
+def featurize(games: DataFrame, snapshot: DataFrame,
+              columns: tuple[str, ...] = FEATURE_TABLE_COLUMNS) -> DataFrame:
+    """``game_id``, ``date`` and ``columns`` for games that carry both sides' form.
+
+    Prior-season ratings come from ``snapshot``; every feature is a double
+    with missing values as 0.0, while ``season`` and the label keep their type.
+    """
+    rated = attach_prior_season(games, snapshot)
     featured = with_rating_features(with_form_features(rated))
-    filled = featured.select(
+    return featured.select(
         "game_id", "date",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-          if c not in ("season", LABEL) else F.col(c) for c in FEATURE_TABLE_COLUMNS])
-    return filled
+          if c not in ("season", LABEL) else F.col(c) for c in columns])
+
+
+def feature_table(inputs: FeatureInputs, minimum_history: int = 2) -> DataFrame:
+    """``game_id``, ``date`` and the 76 feature-table columns for each modelled game."""
+    return featurize(modelled_games(inputs, minimum_history), inputs.snapshot())
+
+
+def upcoming_games(inputs: FeatureInputs) -> DataFrame:
+    """Dated regular-season games with a closing line and no result yet (a NULL score)."""
+    lined = games_with_closing_line(inputs.games, inputs.game_lines)
+    return lined.where(F.col("home_points").isNull() | F.col("away_points").isNull()).select(
+        "game_id", "season", kickoff_timestamp("start_date").alias("date"),
+        "home_team", "away_team",
+        F.col("closing_total").alias("ou_line"), F.col("closing_spread").alias("spread"),
+    ).where(F.col("date").isNotNull())
+
+
+def upcoming_features(inputs: FeatureInputs, minimum_history: int = 2) -> DataFrame:
+    """Model inputs of upcoming games whose teams both have enough labelled history.
+
+    Form is read from labelled games strictly before each kick-off, and ratings
+    from the previous season's snapshot, exactly as for the feature table.
+    """
+    games = upcoming_games(inputs)
+    probes = games.select(F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("date")),
+        F.struct(F.col("away_team").alias("team"), F.col("date")))))
+    form = form_before(inputs.team_rows(), probes)
+    with_form = min_history(attach_form(games, form), minimum_history)
+    return featurize(with_form, inputs.snapshot(), ("season", *MODEL_INPUTS))
 
 
 # Query entry points over a folder of landed tables.

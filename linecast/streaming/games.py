@@ -1,21 +1,23 @@
 """Streaming ingest of game deliveries: the first delivery of each game, written by season.
 
-The stream is keyed by ``game_id``; per-game state records that a game has
-been written, so a later delivery (a copy or a correction) is dropped however
-late it arrives. Within a micro-batch the lowest ``arrival_seq`` wins. The
-sink is a Parquet file sink partitioned by season in append mode; its commit
-log and the state store live under the checkpoint location, so a stopped query
-resumes without writing any game twice.
+The games feed is read as a file stream in arrival order. Each micro-batch is
+reduced to its lowest-``arrival_seq`` row per ``game_id`` (a partial and final
+hash aggregate, no sort), then anti-joined with the game ids already in the
+output table, and the survivors are appended to the season-partitioned Parquet
+table. A later delivery (a copy or a correction) is therefore dropped however
+late it arrives, because its game is already in the table.
+
+Restarts: the stream's offsets and commit log live under the checkpoint
+location. A micro-batch that is replayed after a failure finds its own games
+already written (Spark's file commit is all-or-nothing per job) and appends
+nothing again, so no game is ever written twice. No state store is needed: the
+output table itself is the record of what has been ingested.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from linecast.functions.columns import points_total
@@ -26,47 +28,47 @@ STREAM_GAME_COLUMNS = ("game_id", "season", "week", "season_type", "start_date",
 OUTPUT_SCHEMA = ("game_id long, season int, week int, season_type string, start_date string, "
                  "home_team string, away_team string, home_points int, away_points int, "
                  "actual_total int, arrival_seq long")
-STATE_SCHEMA = "arrival_seq long"
-
-
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.loc[[rows["arrival_seq"].idxmin()]]
-    state.update((int(first["arrival_seq"].iloc[0]),))
-    yield first[list(STREAM_GAME_COLUMNS)]
-
-
-def first_delivery_stream(games_stream: DataFrame) -> DataFrame:
-    """Streaming DataFrame of each game's first delivery, with ``actual_total``."""
-    rows = games_stream.where(F.col("game_id").isNotNull()).select(
-        "game_id", "season", "week", "season_type", "start_date", "home_team", "away_team",
-        "home_points", "away_points",
-        points_total("home_points", "away_points").alias("actual_total"), "arrival_seq")
-    firsts = rows.groupBy("game_id").applyInPandasWithState(
-        _first_delivery, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    # A computed projection turns the Arrow batches back into rows before the
-    # partitioned file sink sorts them by season.
-    return firsts.select(*[F.col(c) for c in STREAM_GAME_COLUMNS if c != "season"],
-                         (F.col("season") + F.lit(0)).alias("season")).select(*STREAM_GAME_COLUMNS)
+
+
+def first_delivery_per_game(batch: DataFrame) -> DataFrame:
+    """The lowest-``arrival_seq`` row per non-null ``game_id`` of one batch, with ``actual_total``."""
+    values = [c for c in STREAM_GAME_COLUMNS if c not in ("game_id", "actual_total")]
+    firsts = (batch.where(F.col("game_id").isNotNull())
+              .groupBy("game_id")
+              .agg(F.min_by(F.struct(*values), F.col("arrival_seq")).alias("_first")))
+    row = firsts.select("game_id", "_first.*")
+    return row.select(
+        *[c for c in STREAM_GAME_COLUMNS if c != "actual_total"],
+        points_total("home_points", "away_points").alias("actual_total"),
+    ).select(*STREAM_GAME_COLUMNS)
+
+
+def append_new_games(batch: DataFrame, output_path: str) -> None:
+    """Append the batch's first deliveries of games not yet in the output table."""
+    spark = batch.sparkSession
+    written = read_ingested(spark, output_path).select("game_id")
+    new = first_delivery_per_game(batch).join(written, "game_id", "left_anti")
+    new.write.mode("append").partitionBy("season").parquet(output_path)
+
+
+def create_output_table(spark: SparkSession, output_path: str) -> None:
+    """Make sure the output table exists (empty on a first run), so every batch can read it."""
+    empty = spark.createDataFrame([], StructType.fromDDL(OUTPUT_SCHEMA))
+    empty.write.mode("append").partitionBy("season").parquet(output_path)
 
 
 def ingest_games_stream(spark: SparkSession, source_path: str, schema: StructType,
                         output_path: str, checkpoint_path: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Run the ingest until every file under ``source_path`` is processed, then stop."""
+    create_output_table(spark, output_path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (first_delivery_stream(reader.parquet(source_path))
-             .writeStream.format("parquet")
-             .option("path", output_path)
+    query = (reader.parquet(source_path)
+             .writeStream
              .option("checkpointLocation", checkpoint_path)
-             .partitionBy("season")
-             .outputMode("append")
+             .foreachBatch(lambda batch, _batch_id: append_new_games(batch, output_path))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

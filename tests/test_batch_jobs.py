@@ -13,7 +13,6 @@ from compare import assert_same
 QUERIES = [
     ("scan_season_range", batch_jobs.scan_season_range_query),
     ("export_totals_csv", batch_jobs.export_totals_csv_query),
-    ("load_training_csv", batch_jobs.load_training_csv_query),
 ]
 
 

@@ -6,6 +6,7 @@ from linecast.plans.reference_sql import statement
 from compare import assert_same
 
 QUERIES = [
+    ("closing_line", datasets.closing_line_query),
     ("totals_dataset", datasets.totals_dataset_query),
     ("labelled_games", datasets.labelled_games_query),
     ("first_arrival_games", datasets.first_arrival_games_query),
