@@ -7,8 +7,9 @@ the properties checked do not depend on the tree count.
 import random
 
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from linecast.operators import metrics
 from linecast.operators.boosting import (
@@ -32,7 +33,9 @@ def _planted(spark, n, seed=7):
         if rng.random() < 0.1:
             label = 1 - label
         rows.append((seq, label, float(label), Vectors.dense([x0, x1])))
-    return spark.createDataFrame(rows, "seq long, went_over int, label double, features vector")
+    schema = StructType([StructField("seq", LongType()), StructField("went_over", IntegerType()),
+                         StructField("label", DoubleType()), StructField("features", VectorUDT())])
+    return spark.createDataFrame(rows, schema)
 
 
 @pytest.fixture(scope="module")
