@@ -9,7 +9,7 @@ columns (74 model inputs, ``season`` and the label ``went_over``), keyed by
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from linecast.operators.snapshot import (
     SNAPSHOT_VALUES, attach_prior_season, prior_columns, team_season_snapshot,
 )
 from linecast.plans.datasets import games_with_closing_line, labelled_games
+from linecast.session import checkpoint_dir
 from linecast.sources.tables import read_table
 
 _SIDE_FORM = ("avg_pts", "avg_pts_allowed", "avg_total", "std_total")
@@ -64,6 +65,7 @@ class FeatureInputs:
     team_game_stats: DataFrame | None = None
     sp_ratings: DataFrame | None = None
     fpi_ratings: DataFrame | None = None
+    _labelled: DataFrame | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "FeatureInputs":
@@ -71,7 +73,16 @@ class FeatureInputs:
                      ("games", "game_lines", "team_game_stats", "sp_ratings", "fpi_ratings")))
 
     def labelled(self) -> DataFrame:
-        return labelled_games(self.games, self.game_lines)
+        """The labelled games, computed once and checkpointed.
+
+        Form (both sides), snapshots (both sides) and the game rows all read
+        them; one checkpoint (one narrow row per game) replaces five
+        deduplications of games and quotes and cuts the lineage there.
+        """
+        if self._labelled is None:
+            checkpoint_dir(self.games.sparkSession)
+            self._labelled = labelled_games(self.games, self.game_lines).checkpoint(eager=True)
+        return self._labelled
 
     def team_rows(self) -> DataFrame:
         stats = flat_advanced_stats(self.team_game_stats) if self.team_game_stats is not None else None

@@ -242,18 +242,24 @@ def evaluation_report(predictions: DataFrame) -> DataFrame:
 
 
 def model_evaluation_run(spark: SparkSession, inputs: FeatureInputs, output_dir: str,
-                         tune: bool = True, workers: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+                         tune: bool = True, grid: list[TreeSettings] | None = None,
+                         holdout_settings: TreeSettings = HOLDOUT_SETTINGS,
+                         walk_forward_settings: TreeSettings = WALK_FORWARD_SETTINGS,
+                         workers: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
     """Build features, tune, fit the calibrated holdout model, walk forward, and report.
 
-    Holdout and walk-forward predictions are written under ``output_dir``;
-    the report is computed from the written tables.
+    With ``tune`` the holdout model takes the best grid setting (with the
+    holdout tree count); walk-forward keeps its own fixed settings. Holdout and
+    walk-forward predictions are written under ``output_dir``, and the report
+    is computed from the written tables.
     """
     rows = ModelRows.build(inputs)
-    settings = best_settings(tune_hyperparameters(rows, workers=workers)) if tune \
-        else HOLDOUT_SETTINGS
+    settings = holdout_settings
+    if tune:
+        settings = best_settings(tune_hyperparameters(rows, grid, workers), holdout_settings.trees)
     holdout = write_predictions(holdout_predictions(rows, settings, workers),
                                 f"{output_dir}/holdout_predictions")
-    walk = write_predictions(walk_forward_predictions(rows, workers=workers),
+    walk = write_predictions(walk_forward_predictions(rows, walk_forward_settings, workers=workers),
                              f"{output_dir}/walk_forward_predictions")
     rows.release()
     scored = (holdout.withColumn("run_name", F.lit("holdout"))

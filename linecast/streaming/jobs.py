@@ -29,4 +29,4 @@ def streaming_totals_dataset_query(spark: SparkSession, root: str) -> DataFrame:
         spark, stream_source(root, "games"), read_table(spark, root, "games").schema,
         stream_source(root, "game_lines"), read_table(spark, root, "game_lines").schema,
         f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table").select(*totals_stream.RESULT_COLUMNS)
+    return totals_stream.read_totals(spark, f"{work}/table")

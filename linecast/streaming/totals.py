@@ -5,9 +5,13 @@ onto one row shape keyed by ``game_id`` and unioned; a single streaming
 aggregation keeps, per game, the first-arriving regular-season game row and
 the best quote (provider preference, then delivery order, then array
 position). Both are ``min`` aggregates over structs, so the state is one small
-row per game, whichever stream brings its rows first. Each micro-batch emits
-the complete current result, which replaces the result table; re-running a
-batch after a failure writes the same table again.
+row per game, whichever stream brings its rows first.
+
+The query runs in update mode: a micro-batch emits only the games whose state
+changed, so its work is bounded by the batch, not by every game seen so far.
+Each batch's rows are written to their own folder ``batch=<id>`` (replaced if
+the batch is replayed after a failure, so nothing is written twice), and the
+result table is read as the latest batch's row per game (:func:`read_totals`).
 """
 
 from __future__ import annotations
@@ -76,14 +80,22 @@ def maintain_totals(spark: SparkSession, games_path: str, games_schema: StructTy
 
     games = reader().schema(games_schema).parquet(games_path)
     lines = reader().schema(lines_schema).parquet(lines_path)
-    result = totals_from_state(totals_state(games, lines))
+    changed = totals_from_state(totals_state(games, lines))
 
-    def replace_result(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch={batch_id}")
 
-    query = (result.writeStream.outputMode("complete")
+    query = (changed.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint_path)
-             .foreachBatch(replace_result)
+             .foreachBatch(write_changes)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+
+
+def read_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """The current totals table: per game, the row of the latest batch that changed it."""
+    changes = spark.read.parquet(output_path)
+    latest = changes.groupBy("game_id").agg(
+        F.max_by(F.struct(*RESULT_COLUMNS[1:]), F.col("batch")).alias("t"))
+    return latest.select("game_id", "t.*").select(*RESULT_COLUMNS)

@@ -130,3 +130,35 @@ def test_form_before_matches_history_at_labelled_instants(spark, small_root):
     assert got.count() == expected.count()
     diff = got.select(*cols).exceptAll(expected.select(*cols))
     assert diff.count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_upcoming_game_set_matches_brute_force_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    from compare import assert_same
+    from linecast.plans.features import upcoming_features
+    from linecast.plans.reference_sql import statement
+    got = upcoming_features(FeatureInputs.read(spark, root)).select("game_id", "season", "ou_line")
+    assert assert_same(got, root, statement("upcoming_games")) > 0
+
+
+def test_evaluation_run_reports_every_run_season_and_threshold(spark, small_root, tmp_path):
+    grid = [TreeSettings(2, 0.1, 2.0, trees=4), TreeSettings(3, 0.1, 2.0, trees=4)]
+    report = models.model_evaluation_run(
+        spark, FeatureInputs.read(spark, small_root), str(tmp_path), grid=grid,
+        holdout_settings=QUICK, walk_forward_settings=QUICK).collect()
+    runs = {r.run_name for r in report}
+    assert runs == {"holdout", "walk_forward"}
+    for run in runs:
+        seasons = {r.season for r in report if r.run_name == run}
+        assert None in seasons and len(seasons) >= 2
+        for season in seasons:
+            thresholds = sorted(r.threshold for r in report
+                                if r.run_name == run and r.season == season)
+            assert thresholds == [0.01, 0.03, 0.05, 0.07, 0.10]
+    pooled = {(r.run_name, r.threshold): r.bets for r in report if r.season is None}
+    per_season = {}
+    for r in report:
+        if r.season is not None:
+            per_season[(r.run_name, r.threshold)] = per_season.get((r.run_name, r.threshold), 0) + r.bets
+    assert pooled == per_season

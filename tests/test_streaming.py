@@ -65,6 +65,6 @@ def test_totals_stream_handles_quotes_before_games(spark, small_root):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     totals_stream.maintain_totals(spark, gdir + "/*", games.schema, ldir + "/*", lines.schema,
                                   out, ckpt, 1)
-    got = spark.read.parquet(out).select(*totals_stream.RESULT_COLUMNS)
+    got = totals_stream.read_totals(spark, out)
     batch = datasets.totals_dataset(games, lines).select(*totals_stream.RESULT_COLUMNS)
     assert sorted(got.collect()) == sorted(batch.collect())
