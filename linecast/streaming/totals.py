@@ -93,9 +93,34 @@ def maintain_totals(spark: SparkSession, games_path: str, games_schema: StructTy
     query.awaitTermination()
 
 
-def read_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current totals table: per game, the row of the latest batch that changed it."""
-    changes = spark.read.parquet(output_path)
+def read_totals(spark: SparkSession, output_path: str, base_path: str | None = None) -> DataFrame:
+    """The current totals table: per game, the row of the latest batch that changed it.
+
+    With ``base_path`` (written by :func:`compact_totals`), the newest base
+    version stands for every batch up to it and only later batches are read,
+    so reads stay bounded however long the stream has run.
+    """
+    changes = spark.read.parquet(output_path).select(*RESULT_COLUMNS, "batch")
+    if base_path is not None:
+        base = spark.read.parquet(base_path)
+        version = base.agg(F.max("version")).first()[0]
+        changes = (base.where(F.col("version") == version)
+                   .select(*RESULT_COLUMNS, F.col("version").alias("batch"))
+                   .unionByName(changes.where(F.col("batch") > version)))
     latest = changes.groupBy("game_id").agg(
         F.max_by(F.struct(*RESULT_COLUMNS[1:]), F.col("batch")).alias("t"))
     return latest.select("game_id", "t.*").select(*RESULT_COLUMNS)
+
+
+def compact_totals(spark: SparkSession, output_path: str, base_path: str,
+                   with_base: bool = False) -> int:
+    """Write the current totals as base version ``<last batch>`` under ``base_path``.
+
+    ``with_base`` says an earlier base exists and should be folded in. The
+    change folders stay in place; running it again for the same last batch
+    rewrites the same version. Returns the version written.
+    """
+    last = spark.read.parquet(output_path).agg(F.max("batch")).first()[0]
+    current = read_totals(spark, output_path, base_path if with_base else None)
+    current.write.mode("overwrite").parquet(f"{base_path.rstrip('/')}/version={last}")
+    return int(last)

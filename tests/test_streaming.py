@@ -68,3 +68,34 @@ def test_totals_stream_handles_quotes_before_games(spark, small_root):
     got = totals_stream.read_totals(spark, out)
     batch = datasets.totals_dataset(games, lines).select(*totals_stream.RESULT_COLUMNS)
     assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_compacted_totals_follow_later_batches(spark, small_root):
+    games = read_table(spark, small_root, "games")
+    lines = read_table(spark, small_root, "game_lines")
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    game_parts = _split_by_arrival(games, os.path.join(work, "all-games"), 4)
+    line_parts = _split_by_arrival(lines, os.path.join(work, "all-lines"), 4)
+    gdir, ldir = os.path.join(work, "games"), os.path.join(work, "lines")
+    os.makedirs(gdir)
+    os.makedirs(ldir)
+    out, ckpt, base = (os.path.join(work, d) for d in ("out", "ckpt", "base"))
+
+    def stage(parts, folder):
+        for p in parts:
+            os.rename(p, os.path.join(folder, os.path.basename(p)))
+
+    # Half of each feed, a compaction, then the rest of both feeds.
+    stage(game_parts[:2], gdir)
+    stage(line_parts[:2], ldir)
+    totals_stream.maintain_totals(spark, gdir + "/*", games.schema, ldir + "/*", lines.schema,
+                                  out, ckpt, 1)
+    version = totals_stream.compact_totals(spark, out, base)
+    stage(game_parts[2:], gdir)
+    stage(line_parts[2:], ldir)
+    totals_stream.maintain_totals(spark, gdir + "/*", games.schema, ldir + "/*", lines.schema,
+                                  out, ckpt, 1)
+    assert spark.read.parquet(out).agg(F.max("batch")).first()[0] > version
+    got = totals_stream.read_totals(spark, out, base)
+    batch = datasets.totals_dataset(games, lines).select(*totals_stream.RESULT_COLUMNS)
+    assert sorted(got.collect()) == sorted(batch.collect())
