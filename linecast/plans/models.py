@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from linecast.operators import backtest, metrics
 from linecast.operators.boosting import (
-    DEFAULT_CONCURRENT_FITS, FEATURES, HOLDOUT_SETTINGS, TARGET, WALK_FORWARD_SETTINGS,
-    TreeSettings, assemble, fit_calibrated, fit_member, fold_tasks, run_concurrently,
+    FEATURES, HOLDOUT_SETTINGS, TARGET, WALK_FORWARD_SETTINGS,
+    TreeSettings, assemble, concurrent_fits, fit_calibrated, fit_member, fold_tasks, run_concurrently,
     tuning_grid, with_calibrated_probability, with_tree_probability,
 )
 from linecast.operators.ordering import holdout_split, positions
@@ -53,6 +53,7 @@ class ModelRows:
         self.rows = (assembled.select("game_id", "season", "date", "seq", LABEL, FEATURES, TARGET)
                      .repartition(self.parts).persist())
         self.rows.count()
+        self.workers = concurrent_fits(self.rows.sparkSession, self.parts)
 
     @classmethod
     def build(cls, inputs: FeatureInputs) -> "ModelRows":
@@ -77,7 +78,7 @@ class ModelRows:
 
 
 def tune_hyperparameters(model_rows: ModelRows, grid: list[TreeSettings] | None = None,
-                         workers: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+                         workers: int | None = None) -> DataFrame:
     """Validation AUC of every grid setting on the tuning window, the best one marked.
 
     Fits use rows with role 'fit' or 'both' and are scored on rows with role
@@ -96,7 +97,8 @@ def tune_hyperparameters(model_rows: ModelRows, grid: list[TreeSettings] | None
         LABEL, FEATURES)).persist()
     in_sample = roles.where(F.col("role") == "both").limit(1).count() > 0
 
-    fitted = run_concurrently(lambda s: s.classifier().fit(fit_rows), grid, workers)
+    fitted = run_concurrently(lambda s: s.classifier().fit(fit_rows), grid,
+                              workers or model_rows.workers)
     scored = None
     for k, model in enumerate(fitted):
         part = with_tree_probability(model, validate_rows, "p").select(
@@ -123,10 +125,10 @@ def best_settings(tuned: DataFrame, trees: int = HOLDOUT_SETTINGS.trees) -> Tree
 
 
 def holdout_predictions(model_rows: ModelRows, settings: TreeSettings = HOLDOUT_SETTINGS,
-                        workers: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+                        workers: int | None = None) -> DataFrame:
     """Calibrated probabilities for the test rows, from a model of the training rows."""
     members = fit_calibrated(model_rows.train(), model_rows.train_rows, settings,
-                             workers=workers)
+                             workers=workers or model_rows.workers)
     return with_calibrated_probability(members, model_rows.test()).select(*PREDICTION_COLUMNS)
 
 
@@ -154,7 +156,7 @@ def _training_ranks(model_rows: ModelRows, folds: list) -> dict[int, DataFrame]:
 def walk_forward_predictions(model_rows: ModelRows,
                              settings: TreeSettings = WALK_FORWARD_SETTINGS,
                              min_train: int = MIN_FOLD_TRAIN_ROWS,
-                             workers: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+                             workers: int | None = None) -> DataFrame:
     """Each kept season scored by a calibrated model trained only on earlier seasons.
 
     Every fold's three member fits are independent of the other folds', so all
@@ -165,7 +167,8 @@ def walk_forward_predictions(model_rows: ModelRows,
     tasks = [(f.test_season, train, calibrate)
              for f in folds
              for train, calibrate in fold_tasks(ranked[f.test_season], int(f.train_rows))]
-    fitted = run_concurrently(lambda t: (t[0], fit_member(settings, t[1], t[2])), tasks, workers)
+    fitted = run_concurrently(lambda t: (t[0], fit_member(settings, t[1], t[2])), tasks,
+                              workers or model_rows.workers)
     members = defaultdict(list)
     for season, member in fitted:
         members[season].append(member)
@@ -207,7 +210,7 @@ def feature_importance(model_rows: ModelRows, settings: TreeSettings = HOLDOUT_S
 
 def score_upcoming(inputs: FeatureInputs, model_rows: ModelRows,
                    settings: TreeSettings = HOLDOUT_SETTINGS, history_before=None,
-                   workers: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+                   workers: int | None = None) -> DataFrame:
     """Calibrated over probabilities for upcoming games.
 
     The model is fitted on every modelled game, or with ``history_before``
@@ -220,7 +223,7 @@ def score_upcoming(inputs: FeatureInputs, model_rows: ModelRows,
     if history_before is not None:
         history = history.where(F.col("date") < F.lit(history_before))
         n = int(history.count())
-    members = fit_calibrated(history, n, settings, workers=workers)
+    members = fit_calibrated(history, n, settings, workers=workers or model_rows.workers)
     scored = with_calibrated_probability(members, assemble(upcoming, MODEL_INPUTS, label=None))
     return scored.select("game_id", "season", "ou_line", "p",
                          (F.col("p") > 0.5).cast("int").alias("predicted"))
@@ -245,7 +248,7 @@ def model_evaluation_run(spark: SparkSession, inputs: FeatureInputs, output_dir:
                          tune: bool = True, grid: list[TreeSettings] | None = None,
                          holdout_settings: TreeSettings = HOLDOUT_SETTINGS,
                          walk_forward_settings: TreeSettings = WALK_FORWARD_SETTINGS,
-                         workers: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+                         workers: int | None = None) -> DataFrame:
     """Build features, tune, fit the calibrated holdout model, walk forward, and report.
 
     With ``tune`` the holdout model takes the best grid setting (with the
