@@ -39,6 +39,7 @@ def season_range(df: DataFrame, first: int, last: int, week: int | None = None,
 
 
 def scan_season_range_query(spark: SparkSession, root: str) -> DataFrame:
+    """Game rows of seasons 2022 to 2025, all columns, repeats kept."""
     return season_range(read_table(spark, root, "games"), DEFAULT_FIRST_SEASON, DEFAULT_LAST_SEASON)
 
 
@@ -65,6 +66,7 @@ def write_raw_tables_by_season(spark: SparkSession, root: str, first: int, last:
 
 
 def write_raw_tables_by_season_query(spark: SparkSession, root: str) -> DataFrame:
+    """Write the six flat tables for 2022 to 2025 by season into a fresh folder; returns the manifest."""
     out = fresh_output_dir(spark, "raw-by-season")
     return write_raw_tables_by_season(spark, root, DEFAULT_FIRST_SEASON, DEFAULT_LAST_SEASON, out)
 
@@ -102,6 +104,7 @@ def build_datasets_for_seasons(spark: SparkSession, root: str, first: int, last:
 
 
 def build_datasets_for_seasons_query(spark: SparkSession, root: str) -> DataFrame:
+    """Raw tables and both datasets for 2022 to 2025, written to a fresh folder; returns row counts."""
     out = fresh_output_dir(spark, "datasets")
     return build_datasets_for_seasons(spark, root, DEFAULT_FIRST_SEASON, DEFAULT_LAST_SEASON, out)
 
@@ -117,6 +120,7 @@ def export_totals_csv(totals: DataFrame, path: str) -> DataFrame:
 
 
 def export_totals_csv_query(spark: SparkSession, root: str) -> DataFrame:
+    """The totals dataset written as headered CSV to a fresh folder and read back as text."""
     totals = datasets.totals_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
     return export_totals_csv(totals, fresh_output_dir(spark, "totals-csv"))
 

@@ -167,18 +167,22 @@ def training_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def totals_dataset_query(spark: SparkSession, root: str) -> DataFrame:
+    """Regular-season games with their closing line and over/under outcome."""
     return totals_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
 
 
 def closing_line_query(spark: SparkSession, root: str) -> DataFrame:
+    """The preferred provider's quote per parsed game id."""
     return closing_line(explode_quotes(read_table(spark, root, "game_lines")))
 
 
 def labelled_games_query(spark: SparkSession, root: str) -> DataFrame:
+    """Played regular-season games with a line and no push, labelled ``went_over``."""
     return labelled_games(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
 
 
 def training_dataset_query(spark: SparkSession, root: str) -> DataFrame:
+    """Played games with line, both sides' efficiency and same-season ratings."""
     return training_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines"),
                             **training_inputs(spark, root))
 
@@ -196,4 +200,5 @@ def first_arrival_games(games: DataFrame) -> DataFrame:
 
 
 def first_arrival_games_query(spark: SparkSession, root: str) -> DataFrame:
+    """The first delivery of every game id, with its delivery count."""
     return first_arrival_games(read_table(spark, root, "games"))

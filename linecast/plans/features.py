@@ -154,41 +154,49 @@ def upcoming_features(inputs: FeatureInputs, minimum_history: int = 2) -> DataFr
 # Query entry points over a folder of landed tables.
 
 def team_game_rows_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every labelled game from each team's side, with its own efficiency."""
     return FeatureInputs.read(spark, root).team_rows()
 
 
 def rolling_team_form_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each team-game row's form over its last five labelled games before kick-off."""
     return rolling_team_form(FeatureInputs.read(spark, root).team_rows())
 
 
 def min_history_games_query(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled games whose both teams have at least two earlier games."""
     games = modelled_games(FeatureInputs.read(spark, root))
     return games.select("game_id", "season", "date", "went_over",
                         F.col("home_n_hist"), F.col("away_n_hist"))
 
 
 def team_season_snapshot_query(spark: SparkSession, root: str) -> DataFrame:
+    """One same-season rating row per team and season with a labelled game."""
     return FeatureInputs.read(spark, root).snapshot()
 
 
 def prior_season_ratings_query(spark: SparkSession, root: str) -> DataFrame:
+    """Both sides' previous-season ratings on every labelled game, 0.0 where missing."""
     inputs = FeatureInputs.read(spark, root)
     rated = attach_prior_season(inputs.labelled(), inputs.snapshot())
     return rated.select("game_id", *prior_columns())
 
 
 def form_matchup_features_query(spark: SparkSession, root: str) -> DataFrame:
+    """Home-versus-away form features and the pace factor per modelled game."""
     games = modelled_games(FeatureInputs.read(spark, root))
     return with_form_features(games).select("game_id", *FORM_FEATURES)
 
 
 def rating_matchup_features_query(spark: SparkSession, root: str) -> DataFrame:
+    """SP+ and FPI differences, blends, strength and balance per modelled game."""
     inputs = FeatureInputs.read(spark, root)
     rated = attach_prior_season(modelled_games(inputs), inputs.snapshot())
     return with_rating_features(rated).select("game_id", *RATING_FEATURES)
 
 
 def feature_table_query(spark: SparkSession, root: str) -> DataFrame:
+    """The 76-column model input table, keyed by ``game_id`` with ``date``."""
     return feature_table(FeatureInputs.read(spark, root))
 
 

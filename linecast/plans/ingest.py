@@ -51,24 +51,30 @@ def ingest_to(spark: SparkSession, root: str, name: str, path: str | None = None
 
 
 def ingest_games_query(spark: SparkSession, root: str) -> DataFrame:
+    """The flat games table with the actual total, every delivered row kept."""
     return ingest_to(spark, root, "games")
 
 
 def ingest_lines_query(spark: SparkSession, root: str) -> DataFrame:
+    """One row per bookmaker quote that carries a total."""
     return ingest_to(spark, root, "lines")
 
 
 def ingest_advanced_stats_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per-game team efficiency as numbers, first delivery per game and team."""
     return ingest_to(spark, root, "advanced_stats")
 
 
 def ingest_sp_ratings_query(spark: SparkSession, root: str) -> DataFrame:
+    """Flat SP+ ratings, first delivery per year and team."""
     return ingest_to(spark, root, "team_sp")
 
 
 def ingest_fpi_ratings_query(spark: SparkSession, root: str) -> DataFrame:
+    """Flat FPI ratings, first delivery per year and team."""
     return ingest_to(spark, root, "team_fpi")
 
 
 def ingest_returning_production_query(spark: SparkSession, root: str) -> DataFrame:
+    """Returning-production shares, first delivery per season and team."""
     return ingest_to(spark, root, "returning_production")

@@ -273,27 +273,33 @@ def model_evaluation_run(spark: SparkSession, inputs: FeatureInputs, output_dir:
 # Query entry points over a folder of landed tables.
 
 def tune_hyperparameters_query(spark: SparkSession, root: str) -> DataFrame:
+    """Validation AUC of the 27 grid settings on the tuning window, best one marked."""
     return tune_hyperparameters(ModelRows.build(FeatureInputs.read(spark, root)))
 
 
 def holdout_predictions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrated over probabilities for the chronological test split (untuned settings)."""
     return holdout_predictions(ModelRows.build(FeatureInputs.read(spark, root)))
 
 
 def walk_forward_predictions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-sample over probabilities season by season, written by season and read back."""
     predictions = walk_forward_predictions(ModelRows.build(FeatureInputs.read(spark, root)))
     return write_predictions(predictions, fresh_output_dir(spark, "walk-forward-predictions"))
 
 
 def top_feature_importance_query(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most important inputs of the uncalibrated training-split model."""
     return feature_importance(ModelRows.build(FeatureInputs.read(spark, root)))
 
 
 def score_upcoming_games_query(spark: SparkSession, root: str) -> DataFrame:
+    """Over probabilities for unplayed games with a line, from a model of all history."""
     inputs = FeatureInputs.read(spark, root)
     return score_upcoming(inputs, ModelRows.build(inputs))
 
 
 def model_evaluation_run_query(spark: SparkSession, root: str) -> DataFrame:
+    """Tune, fit the holdout model, walk forward and report metrics and backtests."""
     return model_evaluation_run(spark, FeatureInputs.read(spark, root),
                                 fresh_output_dir(spark, "model-evaluation"))

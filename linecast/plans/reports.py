@@ -74,12 +74,15 @@ def _totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def over_rate_by_season_provider_query(spark: SparkSession, root: str) -> DataFrame:
+    """Games, overs, unders, pushes, over share and mean margin by season and provider."""
     return over_rate_by_season_provider(_totals(spark, root))
 
 
 def team_over_under_record_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season, how its played lined games went against the total."""
     return team_over_under_record(_totals(spark, root))
 
 
 def unmatched_quotes_query(spark: SparkSession, root: str) -> DataFrame:
+    """Quote deliveries that can never join a game, with the reason."""
     return unmatched_quotes(read_table(spark, root, "game_lines"), read_table(spark, root, "games"))

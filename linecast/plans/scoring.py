@@ -50,57 +50,71 @@ def season_model_metrics(scored: DataFrame) -> DataFrame:
 
 
 def expected_value_query(spark: SparkSession, root: str) -> DataFrame:
+    """Expected profit of an over bet and an under bet for every stored score."""
     return backtest.with_expected_value(read_scored(spark, root)).select(
         "run_name", "game_id", "season", "p", "went_over", "ev_over", "ev_under")
 
 
 def bet_ledger_query(spark: SparkSession, root: str) -> DataFrame:
+    """The side bet, its outcome and payout per stored score at the default threshold."""
     return backtest.bet_ledger(read_scored(spark, root))
 
 
 def backtest_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    """Bets, profit, ROI, win rates and intervals per run and season."""
     return backtest.backtest_summary(read_scored(spark, root))
 
 
 def threshold_sweep_query(spark: SparkSession, root: str) -> DataFrame:
+    """The backtest summary at each sweep threshold per run and season."""
     return backtest.threshold_sweep(read_scored(spark, root))
 
 
 def walk_forward_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    """Bets, wins, profit and ROI pooled over seasons per run and threshold."""
     return backtest.pooled_summary(read_scored(spark, root))
 
 
 def best_threshold_per_season_query(spark: SparkSession, root: str) -> DataFrame:
+    """The sweep threshold with the highest ROI per run and season."""
     return backtest.best_threshold(backtest.threshold_sweep(read_scored(spark, root)))
 
 
 def accuracy_base_rate_query(spark: SparkSession, root: str) -> DataFrame:
+    """Scored games, over share and accuracy per run and season."""
     return metrics.accuracy_base_rate(read_scored(spark, root))
 
 
 def roc_auc_query(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC area per run and season."""
     return metrics.roc_auc(read_scored(spark, root))
 
 
 def approximate_roc_auc_query(spark: SparkSession, root: str) -> DataFrame:
+    """ROC area per run and season within a stated error, for very large score sets."""
     return metrics.approximate_roc_auc(read_scored(spark, root))
 
 
 def brier_score_query(spark: SparkSession, root: str) -> DataFrame:
+    """Mean squared error of the probability per run and season."""
     return metrics.brier_score(read_scored(spark, root))
 
 
 def season_model_metrics_query(spark: SparkSession, root: str) -> DataFrame:
+    """Games, over rate, accuracy, AUC and Brier per run and season, and pooled."""
     return season_model_metrics(read_scored(spark, root))
 
 
 def calibration_curve_query(spark: SparkSession, root: str) -> DataFrame:
+    """Mean probability and observed over share in ten probability bins."""
     return metrics.calibration_curve(read_scored(spark, root))
 
 
 def probability_histogram_query(spark: SparkSession, root: str) -> DataFrame:
+    """Probability counts in 25 equal bins per run and season."""
     return metrics.probability_histogram(read_scored(spark, root))
 
 
 def probability_density_query(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian kernel density of the probabilities on a 200-point grid."""
     return metrics.probability_density(read_scored(spark, root))

@@ -16,6 +16,7 @@ from linecast.streaming import totals as totals_stream
 
 
 def streaming_ingest_games_query(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the games feed into a season-partitioned first-delivery table; returns it."""
     work = fresh_output_dir(spark, "stream-games")
     schema = read_table(spark, root, "games").schema
     game_stream.ingest_games_stream(spark, stream_source(root, "games"), schema,
@@ -24,6 +25,7 @@ def streaming_ingest_games_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_totals_dataset_query(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain the totals dataset from streamed games and quotes; returns the final table."""
     work = fresh_output_dir(spark, "stream-totals")
     totals_stream.maintain_totals(
         spark, stream_source(root, "games"), read_table(spark, root, "games").schema,
