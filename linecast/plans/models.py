@@ -1,7 +1,7 @@
 """Model jobs: tuning, the calibrated holdout model, walk-forward predictions,
 feature importance, scoring of upcoming games and the full evaluation run.
 
-All jobs start from :func:`model_rows`: the feature table numbered in kick-off
+All jobs start from :class:`ModelRows`: the feature table numbered in kick-off
 order (``seq``), with the 74 inputs assembled into one vector. Its lineage is
 cut by a reliable checkpoint before any fit and the rows are cached, so the
 many fits re-read neither the feeds nor the feature plan.
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from linecast.operators import backtest, metrics
 from linecast.operators.boosting import (
-    FEATURES, HOLDOUT_SETTINGS, TARGET, WALK_FORWARD_SETTINGS,
-    TreeSettings, assemble, concurrent_fits, fit_calibrated, fit_member, fold_tasks, run_concurrently,
-    tuning_grid, with_calibrated_probability, with_tree_probability,
+    FEATURES, HOLDOUT_SETTINGS, TARGET, WALK_FORWARD_SETTINGS, TreeSettings, assemble,
+    concurrent_fits, fit_calibrated, fit_member, fold_tasks, run_concurrently, tuning_grid,
+    with_calibrated_probability, with_tree_probability,
 )
 from linecast.operators.ordering import holdout_split, positions
 from linecast.plans.features import (
@@ -99,6 +99,7 @@ def tune_hyperparameters(model_rows: ModelRows, grid: list[TreeSettings] | None
 
     fitted = run_concurrently(lambda s: s.classifier().fit(fit_rows), grid,
                               workers or model_rows.workers)
+    fit_rows.unpersist()
     scored = None
     for k, model in enumerate(fitted):
         part = with_tree_probability(model, validate_rows, "p").select(
