@@ -9,6 +9,7 @@ QUERIES = [
     ("closing_line", datasets.closing_line_query),
     ("totals_dataset", datasets.totals_dataset_query),
     ("labelled_games", datasets.labelled_games_query),
+    ("training_dataset", datasets.training_dataset_query),
     ("first_arrival_games", datasets.first_arrival_games_query),
     ("totals_over_rate_by_season_provider", reports.over_rate_by_season_provider_query),
     ("team_over_under_record", reports.team_over_under_record_query),
