@@ -65,7 +65,10 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/../linecast-output"
+        # Spark names the checkpoint folder's own subfolder per application;
+        # outputs go to a sibling of that subfolder, on the same file system.
+        parent = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+        base = f"{parent}/linecast-output"
     base = base.rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
