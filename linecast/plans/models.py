@@ -126,8 +126,15 @@ def best_settings(tuned: DataFrame, trees: int = HOLDOUT_SETTINGS.trees) -> Tree
 
 
 def holdout_predictions(model_rows: ModelRows, settings: TreeSettings = HOLDOUT_SETTINGS,
-                        workers: int | None = None) -> DataFrame:
-    """Calibrated probabilities for the test rows, from a model of the training rows."""
+                        workers: int | None = None, tune: bool = False,
+                        grid: list[TreeSettings] | None = None) -> DataFrame:
+    """Calibrated probabilities for the test rows, from a model of the training rows.
+
+    With ``tune`` the settings are the best of the tuning grid (keeping
+    ``settings.trees`` trees) instead of ``settings``.
+    """
+    if tune:
+        settings = best_settings(tune_hyperparameters(model_rows, grid, workers), settings.trees)
     members = fit_calibrated(model_rows.train(), model_rows.train_rows, settings,
                              workers=workers or model_rows.workers)
     return with_calibrated_probability(members, model_rows.test()).select(*PREDICTION_COLUMNS)
@@ -258,10 +265,7 @@ def model_evaluation_run(spark: SparkSession, inputs: FeatureInputs, output_dir:
     is computed from the written tables.
     """
     rows = ModelRows.build(inputs)
-    settings = holdout_settings
-    if tune:
-        settings = best_settings(tune_hyperparameters(rows, grid, workers), holdout_settings.trees)
-    holdout = write_predictions(holdout_predictions(rows, settings, workers),
+    holdout = write_predictions(holdout_predictions(rows, holdout_settings, workers, tune, grid),
                                 f"{output_dir}/holdout_predictions")
     walk = write_predictions(walk_forward_predictions(rows, walk_forward_settings, workers=workers),
                              f"{output_dir}/walk_forward_predictions")

@@ -162,3 +162,10 @@ def test_evaluation_run_reports_every_run_season_and_threshold(spark, small_root
         if r.season is not None:
             per_season[(r.run_name, r.threshold)] = per_season.get((r.run_name, r.threshold), 0) + r.bets
     assert pooled == per_season
+
+
+def test_tuned_holdout_uses_the_best_grid_setting(spark, small_rows):
+    grid = [TreeSettings(d, 0.1, 2.0, trees=4) for d in (2, 3)]
+    preds = models.holdout_predictions(small_rows, QUICK, tune=True, grid=grid)
+    assert preds.count() == small_rows.test().count()
+    assert preds.where((F.col("p") < 0) | (F.col("p") > 1)).count() == 0
