@@ -2,6 +2,7 @@ import pytest
 
 from linecast.plans import datasets, ingest, reports
 from linecast.plans.reference_sql import statement
+from linecast.sources.tables import read_table
 
 from compare import assert_same
 
@@ -29,3 +30,13 @@ def test_matches_reference_sql(spark, request, which, name, query):
     root = request.getfixturevalue(which)
     n = assert_same(query(spark, root), root, statement(name))
     assert n > 0
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_optional_feeds_never_change_the_row_count(spark, request, which):
+    root = request.getfixturevalue(which)
+    games, lines = read_table(spark, root, "games"), read_table(spark, root, "game_lines")
+    bare = datasets.training_dataset(games, lines)
+    full = datasets.training_dataset(games, lines, **datasets.training_inputs(spark, root))
+    assert bare.count() == full.count() > 0
+    assert full.select("game_id").distinct().count() == full.count()
