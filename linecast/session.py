@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 
 # Session settings every job here relies on: UTC timestamps, adaptive query
 # execution (runtime join selection, partition coalescing, skew splitting).
+# Post-shuffle partitions are coalesced towards 128 MB, never below the
+# cluster's parallelism, so large shuffles run tasks of a useful size while
+# small ones still use every core.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
