@@ -1,17 +1,22 @@
 """Streaming ingest of game deliveries: the first delivery of each game, written by season.
 
-The games feed is read as a file stream in arrival order. Each micro-batch is
-reduced to its lowest-``arrival_seq`` row per ``game_id`` (a partial and final
-hash aggregate, no sort), then anti-joined with the game ids already in the
-output table, and the survivors are appended to the season-partitioned Parquet
-table. A later delivery (a copy or a correction) is therefore dropped however
-late it arrives, because its game is already in the table.
-
-Restarts: the stream's offsets and commit log live under the checkpoint
-location. A micro-batch that is replayed after a failure finds its own games
-already written (Spark's file commit is all-or-nothing per job) and appends
-nothing again, so no game is ever written twice. No state store is needed: the
-output table itself is the record of what has been ingested.
+The games feed is read as a file stream in arrival order. A streaming
+aggregation keyed by ``game_id`` keeps, in Spark's state store, each game's
+first delivery (``min_by`` on ``arrival_seq``) and the latest ``arrival_seq``
+seen for it. In update mode a micro-batch hands over only the games it
+touched.
+
+A game is new in a batch when its first delivery arrived after everything in
+earlier batches. Because the stream is read in arrival order, that is exactly
+``first arrival_seq > high-water mark of the earlier batches``. Each batch
+records its own high-water mark in a small ``_progress`` folder inside the
+output (hidden from readers), so the check never scans the written games.
+
+Restarts: offsets, commit log and state live under the checkpoint location.
+New games are written to ``season=<s>/batch=<id>`` partitions with dynamic
+partition overwrite, and the high-water marks a batch reads come only from
+earlier batches, so a replayed batch rewrites exactly its own files and no
+game is ever written twice.
 """
 
 from __future__ import annotations
@@ -28,14 +33,24 @@ STREAM_GAME_COLUMNS = ("game_id", "season", "week", "season_type", "start_date",
 OUTPUT_SCHEMA = ("game_id long, season int, week int, season_type string, start_date string, "
                  "home_team string, away_team string, home_points int, away_points int, "
                  "actual_total int, arrival_seq long")
+PROGRESS_SCHEMA = "batch long, seq long"
 
 
-def first_delivery_per_game(batch: DataFrame) -> DataFrame:
-    """The lowest-``arrival_seq`` row per non-null ``game_id`` of one batch, with ``actual_total``."""
+def progress_path(output_path: str) -> str:
+    return f"{output_path.rstrip('/')}/_progress"
+
+
+def first_deliveries(games: DataFrame) -> DataFrame:
+    """Per non-null ``game_id``: its first delivery (``_first``) and latest ``_last_seq``."""
     values = [c for c in STREAM_GAME_COLUMNS if c not in ("game_id", "actual_total")]
-    firsts = (batch.where(F.col("game_id").isNotNull())
-              .groupBy("game_id")
-              .agg(F.min_by(F.struct(*values), F.col("arrival_seq")).alias("_first")))
+    return (games.where(F.col("game_id").isNotNull())
+            .groupBy("game_id")
+            .agg(F.min_by(F.struct(*values), F.col("arrival_seq")).alias("_first"),
+                 F.max("arrival_seq").alias("_last_seq")))
+
+
+def game_rows(firsts: DataFrame) -> DataFrame:
+    """Output rows (with ``actual_total``) from :func:`first_deliveries` rows."""
     row = firsts.select("game_id", "_first.*")
     return row.select(
         *[c for c in STREAM_GAME_COLUMNS if c != "actual_total"],
@@ -43,18 +58,26 @@ def first_delivery_per_game(batch: DataFrame) -> DataFrame:
     ).select(*STREAM_GAME_COLUMNS)
 
 
-def append_new_games(batch: DataFrame, output_path: str) -> None:
-    """Append the batch's first deliveries of games not yet in the output table."""
-    spark = batch.sparkSession
-    written = read_ingested(spark, output_path).select("game_id")
-    new = first_delivery_per_game(batch).join(written, "game_id", "left_anti")
-    new.write.mode("append").partitionBy("season").parquet(output_path)
+def write_new_games(touched: DataFrame, batch_id: int, output_path: str) -> None:
+    """Write the touched games whose first delivery arrived in this batch, then its mark."""
+    spark = touched.sparkSession
+    earlier = (spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path(output_path))
+               .where(F.col("batch") < batch_id).agg(F.max("seq")).first()[0])
+    new = touched if earlier is None else touched.where(F.col("_first.arrival_seq") > earlier)
+    (game_rows(new).withColumn("batch", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("season", "batch").parquet(output_path))
+    mark = touched.agg(F.max("_last_seq")).first()[0]
+    if mark is not None:
+        (spark.createDataFrame([(int(mark),)], "seq long")
+         .write.mode("overwrite").parquet(f"{progress_path(output_path)}/batch={batch_id}"))
 
 
 def create_output_table(spark: SparkSession, output_path: str) -> None:
-    """Make sure the output table exists (empty on a first run), so every batch can read it."""
+    """Make sure the output table and its progress folder exist (empty on a first run)."""
     empty = spark.createDataFrame([], StructType.fromDDL(OUTPUT_SCHEMA))
     empty.write.mode("append").partitionBy("season").parquet(output_path)
+    spark.createDataFrame([], "seq long").write.mode("append").parquet(progress_path(output_path))
 
 
 def ingest_games_stream(spark: SparkSession, source_path: str, schema: StructType,
@@ -65,10 +88,10 @@ def ingest_games_stream(spark: SparkSession, source_path: str, schema: StructTyp
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source_path)
-             .writeStream
+    query = (first_deliveries(reader.parquet(source_path))
+             .writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint_path)
-             .foreachBatch(lambda batch, _batch_id: append_new_games(batch, output_path))
+             .foreachBatch(lambda touched, batch_id: write_new_games(touched, batch_id, output_path))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

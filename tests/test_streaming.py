@@ -99,3 +99,22 @@ def test_compacted_totals_follow_later_batches(spark, small_root):
     got = totals_stream.read_totals(spark, out, base)
     batch = datasets.totals_dataset(games, lines).select(*totals_stream.RESULT_COLUMNS)
     assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_replayed_batch_writes_nothing_twice(spark, small_root):
+    games = read_table(spark, small_root, "games")
+    cut = games.select(F.percentile_approx("arrival_seq", 0.5)).first()[0]
+    early, late = games.where(F.col("arrival_seq") <= cut), games.where(F.col("arrival_seq") > cut)
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-replay-"), "out")
+    game_stream.create_output_table(spark, out)
+    first = game_stream.first_deliveries(early)
+    game_stream.write_new_games(first, 0, out)
+    game_stream.write_new_games(first, 0, out)  # the same batch again, as after a failure
+    assert game_stream.read_ingested(spark, out).count() == early.select("game_id").distinct().count()
+    # The next batch sees every game again (state keeps them); only games first seen late are new.
+    both = game_stream.first_deliveries(games)
+    game_stream.write_new_games(both, 1, out)
+    game_stream.write_new_games(both, 1, out)
+    got = game_stream.read_ingested(spark, out)
+    expected = datasets.first_arrival_games(games).select("game_id", "arrival_seq")
+    assert sorted(got.select("game_id", "arrival_seq").collect()) == sorted(expected.collect())
