@@ -112,10 +112,16 @@ def tune_hyperparameters(model_rows: ModelRows, grid: list[TreeSettings] | None
         "setting int, max_depth int, learning_rate double, min_child_weight double")
     # One row per grid setting: a window over the whole (tiny) grid is fine.
     order = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("setting"))
-    return (settings.join(auc, "setting", "left")
-            .withColumn("best", F.row_number().over(order) == 1)
-            .select("max_depth", "learning_rate", "min_child_weight", "auc", "best",
-                    F.lit(in_sample).alias("in_sample")))
+    scored_grid = (settings.join(auc, "setting", "left")
+                   .withColumn("best", F.row_number().over(order) == 1)
+                   .orderBy("setting")
+                   .select("max_depth", "learning_rate", "min_child_weight", "auc", "best",
+                           F.lit(in_sample).alias("in_sample")))
+    # The candidate scores are the whole result (one row per setting), so they
+    # are materialised and the cached validation rows released.
+    result = spark.createDataFrame(scored_grid.collect(), scored_grid.schema)
+    validate_rows.unpersist()
+    return result
 
 
 def best_settings(tuned: DataFrame, trees: int = HOLDOUT_SETTINGS.trees) -> TreeSettings:
