@@ -86,6 +86,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes ``data[starts[i]:ends[i]]`` for every i, wherever they lie."""
+    powers, inverses = _powers(max(20, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 @dataclass
 class Words:
     """Words of a block in reading order; text i has words ``first[i]:first[i + 1]``."""
@@ -111,11 +119,7 @@ def block_words(block: TextBlock) -> Words:
     stops = word.copy()
     stops[:-1] &= ~word[1:] | begins[1:]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    powers, inverses = _powers(max(20, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, block.bounds))
+    return Words(starts, ends, hash_spans(_LOWER[data], starts, ends), np.searchsorted(starts, block.bounds))
 
 
 def block_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
