@@ -209,6 +209,17 @@ def _label(sketches: DataFrame, firsts: DataFrame, near: DataFrame, across: Data
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
 
 
+def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``groups`` (from ``near_duplicates``) keeps: one of each group.
+
+    Of rows that repeat an id one stays. Rows with a NULL id can't be told apart and all stay.
+    """
+    row = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    one = row.where("_id is not null").join(kept, "_id", "left_semi").groupBy("_id").agg(F.first("_row").alias("_row"))
+    return one.select("_row.*").unionByName(docs.where(F.col("doc_id").isNull()))
+
+
 def near_duplicates_query(spark: SparkSession, root: str) -> DataFrame:
     """All documents grouped by near-identical text, on four-word shingles."""
     return near_duplicates(read_table(spark, root, "documents"), width=4)
