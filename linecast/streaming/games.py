@@ -1,22 +1,15 @@
 """Streaming ingest of game deliveries: the first delivery of each game, written by season.
 
-The games feed is read as a file stream in arrival order. A streaming
-aggregation keyed by ``game_id`` keeps, in Spark's state store, each game's
-first delivery (``min_by`` on ``arrival_seq``) and the latest ``arrival_seq``
-seen for it. In update mode a micro-batch hands over only the games it
-touched.
-
-A game is new in a batch when its first delivery arrived after everything in
-earlier batches. Because the stream is read in arrival order, that is exactly
-``first arrival_seq > high-water mark of the earlier batches``. Each batch
-records its own high-water mark in a small ``_progress`` folder inside the
-output (hidden from readers), so the check never scans the written games.
-
-Restarts: offsets, commit log and state live under the checkpoint location.
-New games are written to ``season=<s>/batch=<id>`` partitions with dynamic
-partition overwrite, and the high-water marks a batch reads come only from
-earlier batches, so a replayed batch rewrites exactly its own files and no
-game is ever written twice.
+A streaming aggregation keyed by ``game_id`` keeps each game's first delivery
+(lowest ``arrival_seq``) in Spark's state store. Files may come in any order: a
+delivery that turns out to be earlier than the one known replaces it. In update mode a
+micro-batch hands over only the games it touched.
+
+The output is a log, partitioned by season and micro-batch. A batch writes the touched
+games whose first delivery isn't in the log yet; only the seasons that it touches
+are read for that. Where a game has several rows, the one that arrived first counts
+(:func:`read_ingested`). Offsets and state live under the checkpoint location, and a
+replayed batch rewrites exactly its own partitions, so no row is written twice.
 """
 
 from __future__ import annotations
@@ -33,20 +26,14 @@ STREAM_GAME_COLUMNS = ("game_id", "season", "week", "season_type", "start_date",
 OUTPUT_SCHEMA = ("game_id long, season int, week int, season_type string, start_date string, "
                  "home_team string, away_team string, home_points int, away_points int, "
                  "actual_total int, arrival_seq long")
-PROGRESS_SCHEMA = "batch long, seq long"
-
-
-def progress_path(output_path: str) -> str:
-    return f"{output_path.rstrip('/')}/_progress"
 
 
 def first_deliveries(games: DataFrame) -> DataFrame:
-    """Per non-null ``game_id``: its first delivery (``_first``) and latest ``_last_seq``."""
+    """Per non-null ``game_id``: its first delivery, as a struct ``_first``."""
     values = [c for c in STREAM_GAME_COLUMNS if c not in ("game_id", "actual_total")]
     return (games.where(F.col("game_id").isNotNull())
             .groupBy("game_id")
-            .agg(F.min_by(F.struct(*values), F.col("arrival_seq")).alias("_first"),
-                 F.max("arrival_seq").alias("_last_seq")))
+            .agg(F.min_by(F.struct(*values), F.col("arrival_seq")).alias("_first")))
 
 
 def game_rows(firsts: DataFrame) -> DataFrame:
@@ -59,25 +46,29 @@ def game_rows(firsts: DataFrame) -> DataFrame:
 
 
 def write_new_games(touched: DataFrame, batch_id: int, output_path: str) -> None:
-    """Write the touched games whose first delivery arrived in this batch, then its mark."""
+    """Write the touched games whose first delivery no earlier batch has written."""
     spark = touched.sparkSession
-    earlier = (spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path(output_path))
-               .where(F.col("batch") < batch_id).agg(F.max("seq")).first()[0])
-    new = touched if earlier is None else touched.where(F.col("_first.arrival_seq") > earlier)
-    (game_rows(new).withColumn("batch", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season", "batch").parquet(output_path))
-    mark = touched.agg(F.max("_last_seq")).first()[0]
-    if mark is not None:
-        (spark.createDataFrame([(int(mark),)], "seq long")
-         .write.mode("overwrite").parquet(f"{progress_path(output_path)}/batch={batch_id}"))
+    rows = game_rows(touched).persist()
+    try:
+        seasons = [r.season for r in rows.select("season").distinct().collect()]
+        in_seasons = F.col("season").isin([s for s in seasons if s is not None]) | F.col("season").isNull()
+        earlier = (_log(spark, output_path).where(in_seasons & (F.col("batch") < batch_id))
+                   .select("game_id", "arrival_seq"))
+        (rows.join(earlier, ["game_id", "arrival_seq"], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("season", "batch").parquet(output_path))
+    finally:
+        rows.unpersist()
 
 
 def create_output_table(spark: SparkSession, output_path: str) -> None:
-    """Make sure the output table and its progress folder exist (empty on a first run)."""
-    empty = spark.createDataFrame([], StructType.fromDDL(OUTPUT_SCHEMA))
-    empty.write.mode("append").partitionBy("season").parquet(output_path)
-    spark.createDataFrame([], "seq long").write.mode("append").parquet(progress_path(output_path))
+    """Make sure the output table exists (empty on a first run)."""
+    empty = spark.createDataFrame([], StructType.fromDDL(OUTPUT_SCHEMA + ", batch long"))
+    empty.write.mode("append").partitionBy("season", "batch").parquet(output_path)
+
+
+def _log(spark: SparkSession, output_path: str) -> DataFrame:
+    return spark.read.schema(StructType.fromDDL(OUTPUT_SCHEMA + ", batch long")).parquet(output_path)
 
 
 def ingest_games_stream(spark: SparkSession, source_path: str, schema: StructType,
@@ -99,5 +90,6 @@ def ingest_games_stream(spark: SparkSession, source_path: str, schema: StructTyp
 
 def read_ingested(spark: SparkSession, output_path: str) -> DataFrame:
     """The games written so far by the streaming ingest, in the output column order."""
-    schema = StructType.fromDDL(OUTPUT_SCHEMA)
-    return spark.read.schema(schema).parquet(output_path).select(*STREAM_GAME_COLUMNS)
+    values = [c for c in STREAM_GAME_COLUMNS if c != "game_id"]
+    first = _log(spark, output_path).groupBy("game_id").agg(F.min_by(F.struct(*values), F.col("arrival_seq")).alias("_first"))
+    return first.select("game_id", "_first.*")

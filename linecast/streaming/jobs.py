@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linecast.session import fresh_output_dir
 from linecast.sources.tables import read_table, table_path
+from linecast.streaming import games as game_stream
+from linecast.streaming import totals as totals_stream
+
+# Files that one micro-batch reads at most, which bounds its work.
+FILES_PER_BATCH = 256
 
 
 def stream_source(root: str, name: str) -> str:
     """A file-stream source path for one landed table (a folder or a single file)."""
     return table_path(root, name) + "*"
-from linecast.streaming import games as game_stream
-from linecast.streaming import totals as totals_stream
 
 
 def streaming_ingest_games_query(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +23,7 @@ def streaming_ingest_games_query(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_output_dir(spark, "stream-games")
     schema = read_table(spark, root, "games").schema
     game_stream.ingest_games_stream(spark, stream_source(root, "games"), schema,
-                                    f"{work}/table", f"{work}/checkpoint")
+                                    f"{work}/table", f"{work}/checkpoint", FILES_PER_BATCH)
     return game_stream.read_ingested(spark, f"{work}/table")
 
 
@@ -30,5 +33,5 @@ def streaming_totals_dataset_query(spark: SparkSession, root: str) -> DataFrame:
     totals_stream.maintain_totals(
         spark, stream_source(root, "games"), read_table(spark, root, "games").schema,
         stream_source(root, "game_lines"), read_table(spark, root, "game_lines").schema,
-        f"{work}/table", f"{work}/checkpoint")
+        f"{work}/table", f"{work}/checkpoint", FILES_PER_BATCH)
     return totals_stream.read_totals(spark, f"{work}/table")

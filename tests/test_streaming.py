@@ -55,6 +55,21 @@ def test_ingest_resumes_after_a_stop_without_duplicates(spark, small_root):
     assert sorted(got.select("game_id", "arrival_seq").collect()) == sorted(expected.collect())
 
 
+def test_ingest_keeps_games_whose_files_come_in_reverse_order(spark, small_root):
+    games = read_table(spark, small_root, "games")
+    work = tempfile.mkdtemp(prefix="stream-reverse-")
+    parts = _split_by_arrival(games, os.path.join(work, "all"), 4)[::-1]
+    staged, out, ckpt = (os.path.join(work, d) for d in ("staged", "out", "ckpt"))
+    os.makedirs(staged)
+    for half in (parts[:2], parts[2:]):  # the second half after a restart
+        for p in half:
+            os.rename(p, os.path.join(staged, os.path.basename(p)))
+            game_stream.ingest_games_stream(spark, staged + "/*", games.schema, out, ckpt, 1)
+    got = game_stream.read_ingested(spark, out)
+    expected = datasets.first_arrival_games(games).select("game_id", "arrival_seq")
+    assert sorted(got.select("game_id", "arrival_seq").collect()) == sorted(expected.collect())
+
+
 def test_totals_stream_handles_quotes_before_games(spark, small_root):
     games = read_table(spark, small_root, "games")
     lines = read_table(spark, small_root, "game_lines")
