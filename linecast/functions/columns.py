@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER_PATTERN = r"^\s*([+-]?[0-9]+)(\.0*)?\s*$"
 
 
+# A decimal number written as text; Java's own type suffixes ("1.5d") don't count.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -28,13 +32,19 @@ def whole_number(c: Column | str) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("long"))
 
 
+def whole_int(c: Column | str) -> Column:
+    """As :func:`whole_number`, but an int; a number that doesn't fit gives NULL."""
+    return whole_number(c).try_cast("int")
+
+
 def finite_double(c: Column | str) -> Column:
     """A number or numeric text to a finite double; anything else to NULL.
 
     Text like ``"n/a"`` gives NULL, and so do NaN and infinities, so that a
     missing value can never poison an average or a comparison.
     """
-    value = _col(c).try_cast("double")
+    text = _col(c).cast("string")
+    value = F.when(text.rlike(DECIMAL_PATTERN), _col(c).try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
@@ -54,11 +64,6 @@ def points_total(home: Column | str, away: Column | str) -> Column:
     return F.coalesce(_col(home), F.lit(0)) + F.coalesce(_col(away), F.lit(0))
 
 
-def snake_case_key(c: Column | str) -> Column:
-    """camelCase key to snake_case: each upper-case letter becomes '_' and its lower case."""
-    return F.lower(F.regexp_replace(_col(c), r"(\p{Lu})", "_$1"))
-
-
 def usable_key(key: Column | str, team: Column | str) -> Column:
     """True when a record's key is neither NULL nor 0 and its team neither NULL nor ''."""
     return F.coalesce((_col(key) != 0) & (_col(team) != ""), F.lit(False))
