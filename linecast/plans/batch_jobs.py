@@ -20,7 +20,7 @@ from linecast.functions.columns import kickoff_timestamp
 from linecast.plans import datasets
 from linecast.plans.ingest import FLAT_TABLES, build_flat_table
 from linecast.session import fresh_output_dir
-from linecast.sources.sinks import csv_reader, read_csv_text, write_by_season, write_csv
+from linecast.sources.sinks import csv_reader, read_by_season, read_csv_text, replace_seasons, write_csv
 from linecast.sources.tables import read_table
 
 DEFAULT_FIRST_SEASON = 2022
@@ -48,15 +48,15 @@ def write_raw_tables_by_season(spark: SparkSession, root: str, first: int, last:
     """Write the six flat tables for ``[first, last]`` under ``out_dir/<table>``; return the manifest.
 
     The manifest has one row per table and season written, with the number of
-    rows that landed there, counted from the written files.
+    rows that landed there, counted from the written files. Rows without a season go to
+    no partition; their number stands under season NULL.
     """
     manifests = []
     for name in FLAT_TABLES:
-        flat = build_flat_table(spark, root, name).where(F.col("season").between(first, last))
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_by_season(flat, path)
-        landed = spark.read.parquet(path).where(F.col("season").between(first, last))
-        manifests.append(landed.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
+        flat = build_flat_table(spark, root, name)
+        landed = replace_seasons(flat, f"{out_dir.rstrip('/')}/{name}", first, last).select("season")
+        unplaced = flat.where(F.col("season").isNull()).select("season")
+        manifests.append(landed.unionByName(unplaced).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(name).alias("table_name"),
                                  F.col("season").cast("int").alias("season"), "rows"))
     out = manifests[0]
@@ -71,8 +71,9 @@ def write_raw_tables_by_season_query(spark: SparkSession, root: str) -> DataFram
     return write_raw_tables_by_season(spark, root, DEFAULT_FIRST_SEASON, DEFAULT_LAST_SEASON, out)
 
 
-def read_raw_table(spark: SparkSession, out_dir: str, name: str, first: int, last: int) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").where(F.col("season").between(first, last))
+def read_raw_table(spark: SparkSession, root: str, out_dir: str, name: str, first: int, last: int) -> DataFrame:
+    schema = build_flat_table(spark, root, name).schema
+    return read_by_season(spark, f"{out_dir.rstrip('/')}/{name}", schema).where(F.col("season").between(first, last))
 
 
 def build_datasets_for_seasons(spark: SparkSession, root: str, first: int, last: int,
@@ -87,7 +88,7 @@ def build_datasets_for_seasons(spark: SparkSession, root: str, first: int, last:
     write_raw_tables_by_season(spark, root, first, last, raw_dir).collect()
 
     def raw(name: str) -> DataFrame:
-        return read_raw_table(spark, raw_dir, name, first, last)
+        return read_raw_table(spark, root, raw_dir, name, first, last)
 
     games, quotes = raw("games"), raw("lines")
     totals = datasets.totals_dataset(games, quotes=quotes)
@@ -157,3 +158,10 @@ def load_training_csv(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.col(c))
     return header.select(*cols)
+
+
+def load_training_csv_query(spark: SparkSession, root: str) -> DataFrame:
+    """The full training dataset written as CSV to a fresh folder and loaded again; returns its base columns."""
+    path = fresh_output_dir(spark, "training-csv")
+    write_csv(datasets.training_dataset_query(spark, root), path)
+    return load_training_csv(spark, path).select(*datasets.TRAINING_BASE_COLUMNS)

@@ -24,6 +24,7 @@ from linecast.operators.flatten import (
 )
 from linecast.operators.quotes import closing_line, explode_quotes
 from linecast.operators.roles import attach_both_sides
+from linecast.session import fresh_output_dir
 from linecast.sources.tables import read_table
 
 TOTALS_COLUMNS = (
@@ -167,8 +168,11 @@ def training_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def totals_dataset_query(spark: SparkSession, root: str) -> DataFrame:
-    """Regular-season games with their closing line and over/under outcome."""
-    return totals_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
+    """Regular-season games with their closing line and over/under outcome, written to a fresh folder and read back."""
+    totals = totals_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
+    path = fresh_output_dir(spark, "totals-dataset")
+    totals.write.mode("overwrite").parquet(path)
+    return spark.read.schema(totals.schema).parquet(path)
 
 
 def closing_line_query(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ exactly what landed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linecast.operators.flatten import (
     flat_advanced_stats, flat_fpi_ratings, flat_games, flat_returning_production, flat_sp_ratings,
@@ -34,10 +33,6 @@ def build_flat_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return builder(read_table(spark, root, source))
 
 
-def season_range(df: DataFrame, first: int, last: int) -> DataFrame:
-    return df.where(F.col("season").between(first, last))
-
-
 def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     schema = df.schema
     write_by_season(df, path)

@@ -32,7 +32,7 @@ from linecast.plans.features import (
 from linecast.plans.scoring import season_model_metrics
 from linecast.plans.splits import MIN_FOLD_TRAIN_ROWS, tuning_window, walk_forward_folds
 from linecast.session import fresh_output_dir
-from linecast.sources.sinks import write_by_season
+from linecast.sources.sinks import read_by_season, write_by_season
 
 PREDICTION_COLUMNS = ("game_id", "season", "went_over", "p")
 TRAIN_SHARE = 0.8
@@ -202,7 +202,7 @@ def write_predictions(predictions: DataFrame, path: str) -> DataFrame:
     """Write predictions partitioned by season and read them back."""
     write_by_season(predictions, path)
     spark = predictions.sparkSession
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    return read_by_season(spark, path, predictions.select(*PREDICTION_COLUMNS).schema)
 
 
 def feature_importance(model_rows: ModelRows, settings: TreeSettings = HOLDOUT_SETTINGS,

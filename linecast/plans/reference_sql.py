@@ -41,21 +41,3 @@ def statement(name: str) -> str:
         return f"SELECT * FROM (\n{body}\n) AS result"
     ctes = ",\n".join(f"{dep} AS (\n{_body(dep)[1]}\n)" for dep in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
-
-
-def compose(body: str, requires: tuple[str, ...] = ()) -> str:
-    """A full statement for ``body`` that builds on the named SQL files."""
-    deps: list[str] = []
-    for name in requires:
-        _dependencies(name, deps)
-        if name not in deps:
-            deps.append(name)
-    body = body.strip().rstrip(";")
-    if not deps:
-        return f"SELECT * FROM (\n{body}\n) AS result"
-    ctes = ",\n".join(f"{dep} AS (\n{_body(dep)[1]}\n)" for dep in deps)
-    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -28,16 +28,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table, e.g. ``read_table(spark, root, "games")``."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-class Feeds:
-    """Lazy handles on every table under one folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in FEED_TABLES:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)

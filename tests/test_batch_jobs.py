@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from linecast.plans import batch_jobs, datasets
 from linecast.plans.reference_sql import statement
+from linecast.sources.sinks import replace_seasons, write_csv
 from linecast.sources.tables import read_table
 
 from compare import assert_same
@@ -13,6 +14,7 @@ from compare import assert_same
 QUERIES = [
     ("scan_season_range", batch_jobs.scan_season_range_query),
     ("export_totals_csv", batch_jobs.export_totals_csv_query),
+    ("load_training_csv", batch_jobs.load_training_csv_query),
 ]
 
 
@@ -53,7 +55,6 @@ def test_training_csv_keeps_present_groups_only(spark, small_root):
     inputs = datasets.training_inputs(spark, small_root)
     df = datasets.training_dataset(games, lines, sp_ratings=inputs["sp_ratings"])
     path = tempfile.mkdtemp(prefix="train-csv-")
-    from linecast.sources.sinks import write_csv
     write_csv(df, path)
     back = batch_jobs.load_training_csv(spark, path)
     assert back.columns == df.columns
@@ -61,6 +62,31 @@ def test_training_csv_keeps_present_groups_only(spark, small_root):
     assert back.count() == df.count()
 
 
+def test_training_csv_gives_the_same_values(spark, small_root):
+    df = datasets.training_dataset_query(spark, small_root)
+    path = tempfile.mkdtemp(prefix="train-csv-")
+    write_csv(df, path)
+    back = batch_jobs.load_training_csv(spark, path)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_a_season_that_leaves_the_source_is_emptied(spark):
+    out = tempfile.mkdtemp(prefix="seasons-")
+    rows = spark.createDataFrame([(1, 2020), (2, 2021), (3, 2022), (4, None)], "id long, season int")
+    replace_seasons(rows, out, 2020, 2022)
+    left = replace_seasons(rows.where("season <> 2021"), out, 2020, 2021)
+    assert [tuple(r) for r in left.collect()] == [(1, 2020)]
+    assert {r.season for r in spark.read.parquet(out).collect()} == {2020, 2022}
+
+
+def test_a_range_without_rows_gives_empty_outputs(spark, small_root):
+    out = tempfile.mkdtemp(prefix="none-")
+    manifest = batch_jobs.write_raw_tables_by_season(spark, small_root, 2030, 2031, out)
+    assert manifest.where("season is not null").count() == 0
+    rows = {r.output: r.rows for r in batch_jobs.build_datasets_for_seasons(spark, small_root, 2030, 2031, out).collect()}
+    assert rows == {"totals_dataset": 0, "training_dataset": 0}
+
+
 def test_missing_training_csv_is_an_error(spark):
     with pytest.raises(Exception):
         batch_jobs.load_training_csv(spark, "/nonexistent/linecast/training.csv").count()
