@@ -216,7 +216,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                      pa.array(file.counts, pa.int64()), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    tasks = manifest.select("place", "file", "start").repartition(F.col("place"))
+    # The rows are few but each stands for a whole file; a fixed number of partitions keeps them apart.
+    tasks = manifest.select("place", "file", "start").repartition(max(1, manifest.count()), "place")
     return tasks.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
