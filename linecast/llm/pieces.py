@@ -156,22 +156,26 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, decoded``: the text that each row's ``piece_ids`` stand for; empty for no ids."""
+    """Add ``decoded``: the text that each row's ``piece_ids`` stand for; empty for no ids.
+
+    Other columns stay as they are, but an existing ``decoded`` is replaced.
+    """
+    encoded = encoded.drop("decoded")
+    names = [*encoded.columns, "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _encoder(model_path)[0]
         for batch in batches:
-            lists = batch.column("piece_ids").fill_null([])
-            for first in range(0, len(lists), 500):
-                part = lists.slice(first, 500)
-                bounds = part.offsets.to_numpy()
-                data, ends = transducer.decode(part.flatten().to_numpy(), bounds - bounds[0])
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                lists = part.column("piece_ids")
+                bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+                data, ends = transducer.decode(lists.flatten().to_numpy(), bounds)
                 raw = data.tobytes()
                 texts = [raw[a + 1:b].decode("utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, 500), pa.array(texts, pa.string())], ["doc_id", "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
-    return encoded.select(F.col("doc_id").cast("long"), "piece_ids").mapInArrow(decode, "doc_id long, decoded string")
+    return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit("").cast("string")).schema)
 
 
 def default_model() -> str:
@@ -180,7 +184,7 @@ def default_model() -> str:
 
 
 def encode_documents_query(spark: SparkSession, root: str) -> DataFrame:
-    """Piece ids of every whole document: ``doc_id, piece_ids, n_pieces``."""
+    """Piece ids of every whole document, and the text they decode to: ``doc_id, piece_ids, n_pieces, decoded``."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, default_model())
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"))
+    encoded = encode_texts(docs, default_model()).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"))
+    return decode_texts(encoded, default_model())
