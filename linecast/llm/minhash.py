@@ -38,6 +38,8 @@ MIN_SHARED = 34
 ESTIMATE_SLACK = 0.3
 # Shingles that one comparison task holds of either side.
 BLOCK_SHINGLES = 400_000
+# Ids (8 bytes each) that are sent to every executor at most; a longer list is joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def _offsets(counts: np.ndarray) -> pa.Array:
@@ -71,10 +73,11 @@ def shingle_sets(docs: DataFrame, width: int, size: int | None = None) -> DataFr
 
 def _list_entries(classes: DataFrame, percent: int) -> DataFrame:
     """``value, node, first_doc``: each class under the rarest values of its sketch."""
-    entries = classes.select("node", "first_doc", "n_shingles", F.explode("shingles").alias("value"))
+    entries = classes.select("node", F.explode("shingles").alias("value"))
     shared = entries.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
-    found = (entries.join(shared, "value").groupBy("node", "first_doc", "n_shingles")
-             .agg(F.array_sort(F.collect_list(F.struct("df", "value"))).alias("found")))
+    found = entries.join(shared, "value").groupBy("node").agg(
+        F.array_sort(F.collect_list(F.struct("df", "value"))).alias("found"))
+    found = found.join(classes.select("node", "first_doc", "n_shingles"), "node")
     held = F.least("n_shingles", F.lit(SKETCH_SIZE))
     least = F.least(F.lit(MIN_SHARED), F.ceil(F.col("n_shingles") * percent / 100))
     # Values that no other class has are the rarest of all; they fill the first places.
@@ -187,9 +190,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     classes = classes.checkpoint()
     pairs = _pivot_pairs(_list_entries(classes, percent)).checkpoint()
     involved = pairs.select("node").unionByName(pairs.select(F.col("pivot").alias("node"))).distinct()
-    chosen = classes.join(involved, "node", "left_semi").select("node", F.col("first_doc").alias("doc_id"))
+    chosen = classes.join(involved, "node", "left_semi").select(F.col("first_doc").alias("doc_id")).checkpoint()
+    chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = (shingle_sets(texts.join(chosen.select("doc_id"), "doc_id", "left_semi"), width)
+    sets = (shingle_sets(texts.join(chosen, "doc_id", "left_semi"), width)
             .select("node", "shingles").dropDuplicates(["node"]).checkpoint())
     near = connected_components(_links_to_pivots(pairs, classes, sets, percent))
     across = connected_components(_links_across(pairs, near, sets, percent))
