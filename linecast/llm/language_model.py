@@ -211,7 +211,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     vocabulary = Vocabulary.build(counts)
     n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = learn.count()
-    triples = count_triples(learn, vocabulary).toArrow()
+    triples = count_triples(learn, vocabulary).toArrow().sort_by("triple")
     table = train_log_bilinear(triples.column("triple").to_numpy(), triples.column("n").to_numpy())
     by_class = table - np.log10(_class_sizes(counts, vocabulary, ends))[None]
     parts = docs.select("doc_id", "text").mapInArrow(

@@ -131,6 +131,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     rows = _measured(good.withColumn("good", F.lit(True)).unionByName(web.withColumn("good", F.lit(False)))).toArrow()
     measures = rows.column("measures").combine_chunks().flatten().to_numpy().reshape(-1, N_MEASURES).astype(float)
     is_good = rows.column("good").to_numpy()
+    order = np.lexsort(measures.T)  # rows arrive in any order; the fit must not depend on it
+    measures, is_good = measures[order], is_good[order]
     if not is_good.any() or is_good.all():
         return None
     return QualityModel.fit(measures[is_good], measures[~is_good], min(right / marked, 0.99))
