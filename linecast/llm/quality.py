@@ -23,6 +23,8 @@ ACCEPT = 0.7
 # Texts of either kind that the classifier is fitted on at most, spread evenly over all by a hash.
 LEARNING_DOCS = 10_000
 HIDDEN = 16
+# Pull of both layers' weights towards zero; with a few hundred labels a weaker one lets bad texts pass.
+DECAY = 0.01
 
 _KIND = np.zeros(256, np.int64)  # 0: control and white space; 1 to 4: lower, upper, digit, beyond ASCII; then each sign
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[128:] = 1, 2, 3, 4
@@ -107,7 +109,8 @@ class QualityModel:
             pull_bad = np.concatenate([-prior * chance[:batch], chance[batch:]]) / batch
             slope = pull_good + pull_bad if bad_risk >= 0 else -pull_bad
             inner = np.outer(slope, model.weights[2]) * (1 - hidden ** 2)
-            slopes = [rows.T @ inner + 1e-3 * model.weights[0], inner.sum(0), hidden.T @ slope, slope.sum(keepdims=True)]
+            slopes = [rows.T @ inner + DECAY * model.weights[0], inner.sum(0),
+                      hidden.T @ slope + DECAY * model.weights[2], slope.sum(keepdims=True)]
             for weight, slope, one, two in zip(model.weights, slopes, first, second):
                 one += 0.1 * (slope - one)
                 two += 0.001 * (slope ** 2 - two)
