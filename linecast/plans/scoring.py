@@ -17,11 +17,12 @@ from linecast.sources.tables import read_table
 def scored_rows(model_scores: DataFrame, labelled: DataFrame) -> DataFrame:
     """``run_name, game_id, season, p, went_over`` per stored score with a label.
 
-    Repeated deliveries of a stored score share its ``score_id``; one is kept.
+    Rows that repeat a stored score whole count once. Scores are dealt by game
+    first, so that one shuffle serves both the repeats and the join.
     """
     scores = (model_scores.where(F.col("p").isNotNull())
               .select("score_id", "run_name", "game_id", "season", "p")
-              .dropDuplicates(["score_id"]))
+              .repartition("game_id").distinct())
     labels = labelled.select("game_id", "went_over")
     return scores.join(labels, "game_id", "inner").select(
         "run_name", "game_id", "season", "p", "went_over")
@@ -38,15 +39,19 @@ def season_model_metrics(scored: DataFrame) -> DataFrame:
         F.struct(F.col("season").alias("season"), F.lit(False).alias("pooled")),
         F.struct(F.lit(None).cast("int").alias("season"), F.lit(True).alias("pooled")),
     )).alias("k"), "p", "went_over").select("run_name", "k.season", "k.pooled", "p", "went_over")
-    # The pooled rows carry a NULL season, so the metric tables are grouped
-    # and joined on a non-null stand-in for the season.
-    keyed = keyed.withColumn("season_key", F.coalesce(F.col("season"), F.lit(0)))
+    # All metrics follow from the overs and unders per distinct score. Pooled rows
+    # carry a NULL season, so groups use a non-null stand-in for it.
     group = ["run_name", "pooled", "season_key"]
-    acc = metrics.accuracy_base_rate(keyed.withColumn("s", F.col("season")), [*group, "s"])
-    auc = metrics.roc_auc(keyed, group).select(*group, "auc")
-    brier = metrics.brier_score(keyed, group).select(*group, "brier")
-    return (acc.join(auc, group, "inner").join(brier, group, "inner")
-            .select("run_name", F.col("s").alias("season"), "n", "base_rate", "accuracy", "auc", "brier"))
+    counts = metrics.class_counts(keyed.withColumn("season_key", F.coalesce("season", F.lit(0))), group)
+    p, pos, neg, n = F.col("p"), F.col("pos"), F.col("neg"), F.sum(F.col("pos") + F.col("neg"))
+    return metrics.with_pair_credit(counts, group).groupBy(*group).agg(
+        n.alias("n"),
+        (F.sum(pos) / n).alias("base_rate"),
+        (F.sum(F.when(p > 0.5, pos).otherwise(neg)) / n).alias("accuracy"),
+        metrics.credited_area().alias("auc"),
+        (F.sum(pos * F.pow(p - 1, 2) + neg * F.pow(p, 2)) / n).alias("brier"),
+    ).select("run_name", F.when(~F.col("pooled") & (F.col("season_key") != 0), F.col("season_key")).alias("season"),
+             "n", "base_rate", "accuracy", "auc", "brier")
 
 
 def expected_value_query(spark: SparkSession, root: str) -> DataFrame:
