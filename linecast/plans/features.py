@@ -26,7 +26,9 @@ from linecast.operators.matchup import (
 from linecast.operators.snapshot import (
     SNAPSHOT_VALUES, attach_prior_season, prior_columns, team_season_snapshot,
 )
-from linecast.plans.datasets import games_with_closing_line, labelled_games
+from linecast.plans.datasets import (
+    EFFICIENCY_GROUP, FPI_GROUP, SP_GROUP, games_with_closing_line, labelled_games,
+)
 from linecast.session import checkpoint_dir
 from linecast.sources.tables import read_table
 
@@ -94,14 +96,49 @@ class FeatureInputs:
         return team_season_snapshot(self.labelled(), sp, fpi)
 
 
-def games_with_form(inputs: FeatureInputs) -> DataFrame:
+class TrainingInputs:
+    """The same intermediate tables from a training dataset, for instance one loaded from CSV.
+
+    Efficiency and same-season ratings stand on the dataset's game rows; column groups that
+    it lacks count as missing ratings or stats.
+    """
+
+    def __init__(self, training: DataFrame):
+        checkpoint_dir(training.sparkSession)
+        self.training = training.checkpoint()
+
+    def labelled(self) -> DataFrame:
+        total = F.col("home_points") + F.col("away_points")
+        return self.training.where(total.cast("double") != F.col("ou_line")).select(
+            "game_id", "season", "date", "home_team", "away_team", "home_points", "away_points",
+            "ou_line", "spread", total.alias("total_points"),
+            (total.cast("double") > F.col("ou_line")).cast("int").alias("went_over"))
+
+    def _per_team(self, key: str, group: tuple[tuple[str, str], ...]) -> DataFrame | None:
+        """One optional column group as a table of ``team`` and ``key``, or None if the dataset lacks it."""
+        if f"home_{group[0][1]}" not in self.training.columns:
+            return None
+        sides = F.array(*[
+            F.struct(F.col(f"{side}_team").alias("team"), *[F.col(f"{side}_{dst}").alias(src) for src, dst in group])
+            for side in ("home", "away")])
+        return self.training.select(key, F.inline(F.array_distinct(sides))).distinct()
+
+    def team_rows(self) -> DataFrame:
+        return team_game_rows(self.labelled(), self._per_team("game_id", EFFICIENCY_GROUP))
+
+    def snapshot(self) -> DataFrame:
+        return team_season_snapshot(self.labelled(), self._per_team("season", SP_GROUP),
+                                    self._per_team("season", FPI_GROUP))
+
+
+def games_with_form(inputs: FeatureInputs | TrainingInputs) -> DataFrame:
     """Dated labelled games with both sides' form statistics attached."""
     hist = history_at_instants(inputs.team_rows())
     dated = inputs.labelled().where(F.col("date").isNotNull())
     return attach_form(dated, hist)
 
 
-def modelled_games(inputs: FeatureInputs, minimum_history: int = 2) -> DataFrame:
+def modelled_games(inputs: FeatureInputs | TrainingInputs, minimum_history: int = 2) -> DataFrame:
     """Labelled games whose both teams have enough history: the modelled rows."""
     return min_history(games_with_form(inputs), minimum_history)
 
@@ -121,7 +158,7 @@ def featurize(games: DataFrame, snapshot: DataFrame,
           if c not in ("season", LABEL) else F.col(c) for c in columns])
 
 
-def feature_table(inputs: FeatureInputs, minimum_history: int = 2) -> DataFrame:
+def feature_table(inputs: FeatureInputs | TrainingInputs, minimum_history: int = 2) -> DataFrame:
     """``game_id``, ``date`` and the 76 feature-table columns for each modelled game."""
     return featurize(modelled_games(inputs, minimum_history), inputs.snapshot())
 
@@ -200,4 +237,4 @@ def feature_table_query(spark: SparkSession, root: str) -> DataFrame:
     return feature_table(FeatureInputs.read(spark, root))
 
 
-__all__ = ["FORM_COLUMNS", "FeatureInputs", "feature_table", "modelled_games", "MODEL_INPUTS"]
+__all__ = ["FORM_COLUMNS", "FeatureInputs", "TrainingInputs", "feature_table", "modelled_games", "MODEL_INPUTS"]

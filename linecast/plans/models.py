@@ -27,7 +27,7 @@ from linecast.operators.boosting import (
 )
 from linecast.operators.ordering import holdout_split, positions
 from linecast.plans.features import (
-    LABEL, MODEL_INPUTS, FeatureInputs, feature_table, upcoming_features,
+    LABEL, MODEL_INPUTS, FeatureInputs, TrainingInputs, feature_table, upcoming_features,
 )
 from linecast.plans.scoring import season_model_metrics
 from linecast.plans.splits import MIN_FOLD_TRAIN_ROWS, tuning_window, walk_forward_folds
@@ -56,9 +56,15 @@ class ModelRows:
         self.workers = concurrent_fits(self.rows.sparkSession, self.parts)
 
     @classmethod
-    def build(cls, inputs: FeatureInputs) -> "ModelRows":
+    def build(cls, inputs: FeatureInputs | TrainingInputs) -> "ModelRows":
         return cls(feature_table(inputs))
 
+    def __enter__(self) -> "ModelRows":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
     @property
     def train_rows(self) -> int:
         return int(TRAIN_SHARE * self.n)
@@ -258,7 +264,16 @@ def evaluation_report(predictions: DataFrame) -> DataFrame:
                     "threshold", *backtest.SUMMARY_COLUMNS))
 
 
-def model_evaluation_run(spark: SparkSession, inputs: FeatureInputs, output_dir: str,
+def write_diagnostics(scored: DataFrame, importance: DataFrame, output_dir: str) -> None:
+    """Write calibration, histogram and density per run, and the importance of inputs, as Parquet."""
+    for name, table in (("calibration", metrics.calibration_curve(scored, ["run_name"])),
+                        ("histogram", metrics.probability_histogram(scored, ["run_name"])),
+                        ("density", metrics.probability_density(scored, ["run_name"])),
+                        ("importance", importance)):
+        table.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+
+
+def model_evaluation_run(spark: SparkSession, inputs: FeatureInputs | TrainingInputs, output_dir: str,
                          tune: bool = True, grid: list[TreeSettings] | None = None,
                          holdout_settings: TreeSettings = HOLDOUT_SETTINGS,
                          walk_forward_settings: TreeSettings = WALK_FORWARD_SETTINGS,
@@ -267,17 +282,20 @@ def model_evaluation_run(spark: SparkSession, inputs: FeatureInputs, output_dir:
 
     With ``tune`` the holdout model takes the best grid setting (with the
     holdout tree count); walk-forward keeps its own fixed settings. Holdout and
-    walk-forward predictions are written under ``output_dir``, and the report
-    is computed from the written tables.
+    walk-forward predictions and their diagnostics are written under
+    ``output_dir``, and the report is computed from the written predictions.
     """
-    rows = ModelRows.build(inputs)
-    holdout = write_predictions(holdout_predictions(rows, holdout_settings, workers, tune, grid),
-                                f"{output_dir}/holdout_predictions")
-    walk = write_predictions(walk_forward_predictions(rows, walk_forward_settings, workers=workers),
-                             f"{output_dir}/walk_forward_predictions")
-    rows.release()
+    with ModelRows.build(inputs) as rows:
+        if tune:
+            holdout_settings = best_settings(tune_hyperparameters(rows, grid, workers), holdout_settings.trees)
+        holdout = write_predictions(holdout_predictions(rows, holdout_settings, workers),
+                                    f"{output_dir}/holdout_predictions")
+        walk = write_predictions(walk_forward_predictions(rows, walk_forward_settings, workers=workers),
+                                 f"{output_dir}/walk_forward_predictions")
+        importance = feature_importance(rows, holdout_settings, top=len(MODEL_INPUTS))
     scored = (holdout.withColumn("run_name", F.lit("holdout"))
               .unionByName(walk.withColumn("run_name", F.lit("walk_forward"))))
+    write_diagnostics(scored, importance, output_dir)
     return evaluation_report(scored)
 
 
@@ -285,29 +303,33 @@ def model_evaluation_run(spark: SparkSession, inputs: FeatureInputs, output_dir:
 
 def tune_hyperparameters_query(spark: SparkSession, root: str) -> DataFrame:
     """Validation AUC of the 27 grid settings on the tuning window, best one marked."""
-    return tune_hyperparameters(ModelRows.build(FeatureInputs.read(spark, root)))
+    with ModelRows.build(FeatureInputs.read(spark, root)) as rows:
+        return tune_hyperparameters(rows)
 
 
 def holdout_predictions_query(spark: SparkSession, root: str) -> DataFrame:
     """Calibrated over probabilities for the chronological test split (untuned settings)."""
-    return holdout_predictions(ModelRows.build(FeatureInputs.read(spark, root)))
+    with ModelRows.build(FeatureInputs.read(spark, root)) as rows:
+        return holdout_predictions(rows).checkpoint()
 
 
 def walk_forward_predictions_query(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-sample over probabilities season by season, written by season and read back."""
-    predictions = walk_forward_predictions(ModelRows.build(FeatureInputs.read(spark, root)))
-    return write_predictions(predictions, fresh_output_dir(spark, "walk-forward-predictions"))
+    with ModelRows.build(FeatureInputs.read(spark, root)) as rows:
+        return write_predictions(walk_forward_predictions(rows), fresh_output_dir(spark, "walk-forward-predictions"))
 
 
 def top_feature_importance_query(spark: SparkSession, root: str) -> DataFrame:
     """The ten most important inputs of the uncalibrated training-split model."""
-    return feature_importance(ModelRows.build(FeatureInputs.read(spark, root)))
+    with ModelRows.build(FeatureInputs.read(spark, root)) as rows:
+        return feature_importance(rows)
 
 
 def score_upcoming_games_query(spark: SparkSession, root: str) -> DataFrame:
     """Over probabilities for unplayed games with a line, from a model of all history."""
     inputs = FeatureInputs.read(spark, root)
-    return score_upcoming(inputs, ModelRows.build(inputs))
+    with ModelRows.build(inputs) as rows:
+        return score_upcoming(inputs, rows).checkpoint()
 
 
 def model_evaluation_run_query(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,13 @@
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from linecast.functions.columns import kickoff_timestamp
-from linecast.plans import features
+from linecast.plans import batch_jobs, datasets, features
 from linecast.plans.reference_sql import statement
+from linecast.sources.sinks import write_csv
+from linecast.sources.tables import read_table
 
 from compare import assert_same
 
@@ -67,3 +71,21 @@ def test_feature_table_does_not_depend_on_partitioning(spark, small_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert sorted(few) == sorted(many)
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_features_from_a_saved_training_dataset_are_the_same(spark, request, which):
+    root = request.getfixturevalue(which)
+    path = tempfile.mkdtemp(prefix="train-csv-")
+    write_csv(datasets.training_dataset_query(spark, root), path)
+    saved = features.TrainingInputs(batch_jobs.load_training_csv(spark, path))
+    got = features.feature_table(saved).collect()
+    expected = features.feature_table_query(spark, root).collect()
+    assert expected and sorted(map(str, got)) == sorted(map(str, expected))
+
+
+def test_a_training_dataset_without_ratings_gives_zero_ratings(spark, small_root):
+    games = datasets.training_dataset(read_table(spark, small_root, "games"), read_table(spark, small_root, "game_lines"))
+    table = features.feature_table(features.TrainingInputs(games))
+    assert table.count() > 0
+    assert table.where("home_sp_rating <> 0 or away_fpi <> 0 or home_avg_ppa_off <> 0").count() == 0

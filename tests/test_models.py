@@ -4,6 +4,7 @@ Fits here use a few shallow trees (passed as settings) so the suite stays fast;
 the properties checked do not depend on the tree count.
 """
 
+import copy
 import random
 
 import pytest
@@ -121,6 +122,18 @@ def test_upcoming_games_are_unplayed_and_scored(spark, small_root, small_rows):
     assert all(0.0 <= r.p <= 1.0 and r.predicted == int(r.p > 0.5) for r in rows)
 
 
+def test_history_before_keeps_later_results_out_of_the_model(spark, small_root, small_rows):
+    inputs = FeatureInputs.read(spark, small_root)
+    cutoff = small_rows.rows.where(F.col("seq") == small_rows.n // 2).first().date
+    later = F.col("date") >= F.lit(cutoff)
+    changed = copy.copy(small_rows)
+    changed.rows = (small_rows.rows.withColumn("went_over", F.when(later, 1 - F.col("went_over")).otherwise(F.col("went_over")))
+                    .withColumn("label", F.when(later, 1 - F.col("label")).otherwise(F.col("label"))))
+    one, other = [{r.game_id: r.p for r in models.score_upcoming(inputs, rows, QUICK, history_before=cutoff).collect()}
+                  for rows in (small_rows, changed)]
+    assert one and one == pytest.approx(other)
+
+
 def test_form_before_matches_history_at_labelled_instants(spark, small_root):
     team_rows = FeatureInputs.read(spark, small_root).team_rows()
     expected = history_at_instants(team_rows)
@@ -163,6 +176,14 @@ def test_evaluation_run_reports_every_run_season_and_threshold(spark, small_root
             per_season[(r.run_name, r.threshold)] = per_season.get((r.run_name, r.threshold), 0) + r.bets
     assert pooled == per_season
 
+    tables = {t: spark.read.parquet(str(tmp_path / t)) for t in ("calibration", "histogram", "density", "importance")}
+    holdout = spark.read.parquet(str(tmp_path / "holdout_predictions")).count()
+    for name in ("calibration", "histogram"):
+        assert tables[name].where("run_name = 'holdout'").agg(F.sum("n")).first()[0] == holdout
+    assert tables["density"].where("run_name = 'holdout'").count() == 200
+    assert tables["importance"].count() == 74
+    assert tables["importance"].agg(F.sum("importance")).first()[0] == pytest.approx(1)
+
 
 def test_tuned_holdout_uses_the_best_grid_setting(spark, small_rows):
     grid = [TreeSettings(d, 0.1, 2.0, trees=4) for d in (2, 3)]
