@@ -132,11 +132,15 @@ def _with_trees(points: DataFrame) -> DataFrame:
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The k rows of ``vectors`` with the largest inner product for each query, itself left out.
 
-    Both tables have ``vec_id long`` and ``vector array<long>`` of one length, without NULLs; every query is also a row of ``vectors``.
+    Both tables have ``vec_id long`` and ``vector array<long>``, without NULLs; every query is also a row of ``vectors``.
+    Components that a shorter vector lacks count as 0.
     Returns ``query_id, rank`` (from 1)``, vec_id, score``; equal scores go to the smaller id. A query with fewer
     than k other rows gets them all. Of equal vectors only the k + 1 smallest ids can count, and only they are kept.
     """
     checkpoint_dir(vectors.sparkSession)
+    longest = F.lit(vectors.agg(F.max(F.size("vector"))).first()[0] or 0)
+    full = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), longest - F.size("vector")))
+    vectors, queries = vectors.withColumn("vector", full), queries.withColumn("vector", full)
     smallest = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     points = (vectors.withColumn("place", smallest).where(F.col("place") <= k + 1)
               .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))

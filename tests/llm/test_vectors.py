@@ -49,7 +49,9 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(metric_tree, "PAGE_VECTORS", 8)
     rng = np.random.default_rng(5)
     rows = rng.integers(-3, 4, (400, 4))  # few values, so that equal scores and equal vectors abound
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, vector array<long>")
+    rows[::7, 3] = 0
+    cut = [v[:3] if i % 7 == 0 else v for i, v in enumerate(rows)]  # some vectors lack their last component
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(cut)], "vec_id long, vector array<long>")
     got = {}
     for r in metric_tree.top_inner_products(table, table.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
