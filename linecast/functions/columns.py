@@ -6,6 +6,8 @@ so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,16 @@ def kickoff_timestamp(c: Column | str) -> Column:
     return F.try_to_timestamp(_col(c))
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
+def folded_name(c: Column | str) -> Column:
+    """A name without leading and trailing spaces and with A-Z in lower case."""
+    return F.translate(F.trim(_col(c)), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def points_total(home: Column | str, away: Column | str) -> Column:
     """Both teams' points, a missing score counting as 0."""
     return F.coalesce(_col(home), F.lit(0)) + F.coalesce(_col(away), F.lit(0))

@@ -77,3 +77,9 @@ def closing_line(quotes: DataFrame, preference: Sequence[str] = PROVIDER_PREFERE
         F.col("spread").alias("closing_spread"),
         "provider",
     )
+
+
+def total_range(quotes: DataFrame) -> DataFrame:
+    """``game_id, lowest_total, highest_total`` over all quotes of a game, whoever offers them."""
+    return quotes.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
+        F.min("over_under").alias("lowest_total"), F.max("over_under").alias("highest_total"))

@@ -194,13 +194,12 @@ def training_dataset_query(spark: SparkSession, root: str) -> DataFrame:
 def first_arrival_games(games: DataFrame) -> DataFrame:
     """One row per non-null ``game_id``: its first delivery, with ``deliveries`` counted.
 
-    The first row and the count are two map-side-reduced aggregations on the
-    same key, so their join adds no shuffle.
+    One aggregation does both, so each map task sends one row per game.
     """
-    keyed = games.where(F.col("game_id").isNotNull())
-    counts = keyed.groupBy("game_id").agg(F.count(F.lit(1)).alias("deliveries"))
-    return first_arrival(keyed, ["game_id"]).join(counts, "game_id", "inner").select(
-        *games.columns, "deliveries")
+    return games.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
+        F.min_by(F.struct(*games.columns), "arrival_seq").alias("first"),
+        F.count(F.lit(1)).alias("deliveries"),
+    ).select("first.*", "deliveries")
 
 
 def first_arrival_games_query(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecast.functions.columns import has_total_count, whole_number
-from linecast.plans.datasets import totals_dataset
+from linecast.functions.columns import folded_name, has_total_count, usable_key, whole_number
+from linecast.plans.datasets import games_with_closing_line, totals_dataset
 from linecast.sources.tables import read_table
 
 
@@ -69,6 +69,43 @@ def unmatched_quotes(game_lines: DataFrame, games: DataFrame) -> DataFrame:
         "arrival_seq", "game_id_text", "season", "reason", "n_quotes")
 
 
+SEASON_FEEDS = ("sp", "fpi", "returning")
+
+
+def unmatched_teams(played: DataFrame, team_game_stats: DataFrame, sp_ratings: DataFrame, fpi_ratings: DataFrame,
+                    returning_production: DataFrame) -> DataFrame:
+    """Team names that find no row in a feed, with the feed's own spelling of the name where there is one.
+
+    ``played`` holds one row per game; each of its two sides looks for its efficiency by game and team and for its
+    ratings by season and team. Names must match exactly. A suggestion differs only in the case of A-Z and in outer
+    spaces; of several, the smallest counts. A NULL team matches nothing. Sides are counted per season and team before
+    the rating feeds are joined, so a team in very many games is one row there.
+    """
+    sides = played.select("game_id", "season", F.explode(F.array("home_team", "away_team")).alias("team")).withColumn(
+        "name", folded_name("team"))
+    in_game = (team_game_stats.where(usable_key("game_id", "team"))
+               .groupBy("game_id", folded_name("team").alias("name")).agg(F.collect_set("team").alias("spellings")))
+    missing = ~F.coalesce(F.array_contains("spellings", F.col("team")), F.lit(False))
+    teams = sides.join(in_game, ["game_id", "name"], "left").groupBy("season", "team", "name").agg(
+        F.count(F.lit(1)).alias("all_sides"), F.count_if(missing).alias("advanced_sides"),
+        F.min(F.when(missing, F.array_min("spellings"))).alias("advanced_name"))
+
+    rated = [table.where(usable_key(key, "team")).select(F.lit(feed).alias("feed"), F.col(key).alias("season"), "team")
+             for feed, table, key in zip(SEASON_FEEDS, (sp_ratings, fpi_ratings, returning_production),
+                                         ("year", "year", "season"))]
+    in_season = rated[0].unionByName(rated[1]).unionByName(rated[2]).groupBy(
+        "season", folded_name("team").alias("name")).agg(*[
+            F.collect_set(F.when(F.col("feed") == feed, F.col("team"))).alias(feed) for feed in SEASON_FEEDS])
+    found = [F.struct(F.lit("advanced").alias("feed"), F.col("advanced_sides").alias("sides"),
+                      F.col("advanced_name").alias("suggestion"))]
+    found += [F.struct(F.lit(feed).alias("feed"),
+                       F.when(F.array_contains(feed, F.col("team")), F.lit(0)).otherwise(F.col("all_sides")).alias("sides"),
+                       F.array_min(feed).alias("suggestion")) for feed in SEASON_FEEDS]
+    return (teams.join(in_season, ["season", "name"], "left")
+            .select("season", "team", F.inline(F.array(*found))).where(F.col("sides") > 0)
+            .select("feed", "season", "team", "sides", "suggestion"))
+
+
 def _totals(spark: SparkSession, root: str) -> DataFrame:
     return totals_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
 
@@ -86,3 +123,11 @@ def team_over_under_record_query(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_quotes_query(spark: SparkSession, root: str) -> DataFrame:
     """Quote deliveries that can never join a game, with the reason."""
     return unmatched_quotes(read_table(spark, root, "game_lines"), read_table(spark, root, "games"))
+
+
+def unmatched_teams_query(spark: SparkSession, root: str) -> DataFrame:
+    """Team names of played games with a line that find no efficiency, rating or returning-production row."""
+    played = games_with_closing_line(read_table(spark, root, "games"), read_table(spark, root, "game_lines")).where(
+        F.col("home_points").isNotNull() & F.col("away_points").isNotNull())
+    return unmatched_teams(played, *[read_table(spark, root, name) for name in (
+        "team_game_stats", "sp_ratings", "fpi_ratings", "returning_production")])

@@ -6,16 +6,20 @@ counted once, joined to the labelled games on ``game_id`` for the label.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecast.functions.columns import utc_day
 from linecast.operators import backtest, metrics
+from linecast.operators.quotes import explode_quotes, total_range
 from linecast.plans.datasets import labelled_games
 from linecast.sources.tables import read_table
 
 
-def scored_rows(model_scores: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``run_name, game_id, season, p, went_over`` per stored score with a label.
+def scored_rows(model_scores: DataFrame, labelled: DataFrame, game_columns: Sequence[str] = ()) -> DataFrame:
+    """``run_name, game_id, season, p, went_over`` and ``game_columns`` per stored score with a label.
 
     Rows that repeat a stored score whole count once. Scores are dealt by game
     first, so that one shuffle serves both the repeats and the join.
@@ -23,14 +27,14 @@ def scored_rows(model_scores: DataFrame, labelled: DataFrame) -> DataFrame:
     scores = (model_scores.where(F.col("p").isNotNull())
               .select("score_id", "run_name", "game_id", "season", "p")
               .repartition("game_id").distinct())
-    labels = labelled.select("game_id", "went_over")
+    labels = labelled.select("game_id", "went_over", *game_columns)
     return scores.join(labels, "game_id", "inner").select(
-        "run_name", "game_id", "season", "p", "went_over")
+        "run_name", "game_id", "season", "p", "went_over", *game_columns)
 
 
-def read_scored(spark: SparkSession, root: str) -> DataFrame:
+def read_scored(spark: SparkSession, root: str, game_columns: Sequence[str] = ()) -> DataFrame:
     labelled = labelled_games(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
-    return scored_rows(read_table(spark, root, "model_scores"), labelled)
+    return scored_rows(read_table(spark, root, "model_scores"), labelled, game_columns)
 
 
 def season_model_metrics(scored: DataFrame) -> DataFrame:
@@ -85,6 +89,17 @@ def best_threshold_per_season_query(spark: SparkSession, root: str) -> DataFrame
     return backtest.best_threshold(backtest.threshold_sweep(read_scored(spark, root)))
 
 
+def bankroll_curve_query(spark: SparkSession, root: str) -> DataFrame:
+    """Balance and drawdown per run, sweep threshold and day."""
+    return backtest.bankroll_curve(read_scored(spark, root, ["date"]).withColumn("day", utc_day("date")))
+
+
+def line_shopping_backtest_query(spark: SparkSession, root: str) -> DataFrame:
+    """Profit at the closing total and at the best total offered, per run, season and threshold."""
+    offers = total_range(explode_quotes(read_table(spark, root, "game_lines")))
+    return backtest.line_shopping(read_scored(spark, root, ["total_points", "ou_line"]).join(offers, "game_id"))
+
+
 def accuracy_base_rate_query(spark: SparkSession, root: str) -> DataFrame:
     """Scored games, over share and accuracy per run and season."""
     return metrics.accuracy_base_rate(read_scored(spark, root))

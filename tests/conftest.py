@@ -34,6 +34,11 @@ def mid_root() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_root() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""

@@ -15,6 +15,7 @@ QUERIES = [
     ("totals_over_rate_by_season_provider", reports.over_rate_by_season_provider_query),
     ("team_over_under_record", reports.team_over_under_record_query),
     ("unmatched_quotes", reports.unmatched_quotes_query),
+    ("unmatched_teams", reports.unmatched_teams_query),
     ("ingest_games", ingest.ingest_games_query),
     ("ingest_lines", ingest.ingest_lines_query),
     ("ingest_advanced_stats", ingest.ingest_advanced_stats_query),
@@ -40,3 +41,17 @@ def test_optional_feeds_never_change_the_row_count(spark, request, which):
     full = datasets.training_dataset(games, lines, **datasets.training_inputs(spark, root))
     assert bare.count() == full.count() > 0
     assert full.select("game_id").distinct().count() == full.count()
+
+
+def test_unmatched_teams_suggest_the_feeds_spelling(spark):
+    # Made-up teams: one spelled differently in each feed, one without a name and one that a feed knows.
+    played = spark.createDataFrame([(1, 2020, "Ohio ", "Iowa"), (2, 2020, "Ohio ", None)],
+                                   "game_id long, season int, home_team string, away_team string")
+    stats = spark.createDataFrame([(1, "OHIO"), (1, "Iowa"), (2, "Ohio"), (2, "Ohio ")], "game_id long, team string")
+    by_year = spark.createDataFrame([(2020, "Ohio"), (2020, "ohio"), (2020, "Iowa"), (2021, "Ohio ")], "year int, team string")
+    rows = reports.unmatched_teams(played, stats, by_year, by_year.limit(0), by_year.withColumnRenamed("year", "season"))
+    assert {(r.feed, r.team, r.sides, r.suggestion) for r in rows.collect()} == {
+        ("advanced", "Ohio ", 1, "OHIO"), ("advanced", None, 1, None),
+        ("sp", "Ohio ", 2, "Ohio"), ("sp", None, 1, None),
+        ("fpi", "Ohio ", 2, None), ("fpi", "Iowa", 1, None), ("fpi", None, 1, None),
+        ("returning", "Ohio ", 2, "Ohio"), ("returning", None, 1, None)}

@@ -12,6 +12,8 @@ QUERIES = [
     ("threshold_sweep", scoring.threshold_sweep_query),
     ("walk_forward_summary", scoring.walk_forward_summary_query),
     ("best_threshold_per_season", scoring.best_threshold_per_season_query),
+    ("bankroll_curve", scoring.bankroll_curve_query),
+    ("line_shopping_backtest", scoring.line_shopping_backtest_query),
     ("accuracy_base_rate", scoring.accuracy_base_rate_query),
     ("roc_auc", scoring.roc_auc_query),
     ("brier_score", scoring.brier_score_query),
