@@ -129,16 +129,23 @@ def _with_trees(points: DataFrame) -> DataFrame:
         "tree", F.xxhash64("pivot", F.pmod("order", "parts"))).drop("pivot", "parts")
 
 
+def _whole_rows(table: DataFrame) -> DataFrame:
+    whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", F.isnull)
+    return table.select("vec_id", "vector").where(whole).distinct()
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The k rows of ``vectors`` with the largest inner product for each query, itself left out.
 
-    Both tables have ``vec_id long`` and ``vector array<long>``, without NULLs; every query is also a row of ``vectors``.
-    Components that a shorter vector lacks count as 0.
+    Both tables have ``vec_id long`` and ``vector array<long>``; other columns are ignored. A query needn't be a row of
+    ``vectors``. Components that a shorter vector lacks count as 0. Rows with a NULL id, vector or component take no
+    part, and a row that is repeated whole counts once.
     Returns ``query_id, rank`` (from 1)``, vec_id, score``; equal scores go to the smaller id. A query with fewer
     than k other rows gets them all. Of equal vectors only the k + 1 smallest ids can count, and only they are kept.
     """
     checkpoint_dir(vectors.sparkSession)
-    longest = F.lit(vectors.agg(F.max(F.size("vector"))).first()[0] or 0)
+    vectors, queries = _whole_rows(vectors), _whole_rows(queries)
+    longest = F.lit(vectors.select("vector").unionByName(queries.select("vector")).agg(F.max(F.size("vector"))).first()[0] or 0)
     full = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), longest - F.size("vector")))
     vectors, queries = vectors.withColumn("vector", full), queries.withColumn("vector", full)
     smallest = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -166,7 +173,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
 def nearest_vectors_query(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one, on components in steps of 1/256."""
-    rows = read_table(spark, root, "embeddings").where(is_finite_vector(F.col("embedding")) & F.col("vec_id").isNotNull())
+    rows = read_table(spark, root, "embeddings").where(is_finite_vector(F.col("embedding")))
     rows = rows.select(F.col("vec_id").cast("long"), F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")).dropDuplicates()
+        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_inner_products(rows, rows.where("vec_id % 50 = 0"))

@@ -120,11 +120,10 @@ def tagged_spans(text: str, tagger: Tagger) -> list[Span]:
 def find_spans(text: str, tagger: Tagger) -> tuple[list[Span], list[Span]]:
     """``(strict, all)`` spans; the tagger's are added where they overlap no other."""
     strict = pattern_spans(text)
-    found = list(strict)
-    for span in tagged_spans(text, tagger):
-        if all(span[2] <= a or span[0] >= b for a, _, b in found):
-            found.append(span)
-    return strict, sorted(found)
+    taken = np.zeros(len(text), bool)
+    for start, _, end in strict:
+        taken[start:end] = True
+    return strict, sorted(strict + [s for s in tagged_spans(text, tagger) if not taken[s[0]:s[2]].any()])
 
 
 def train_tagger(docs: DataFrame) -> Tagger:

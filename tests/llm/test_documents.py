@@ -159,6 +159,16 @@ def test_personal_data_in_made_up_texts(spark):
     assert found[8].spans == "phone:5:17"
 
 
+def test_redaction_leaves_other_text_and_columns_alone(spark):
+    # Invented addresses; columns named like the operator's own.
+    rows = [("a jo.doe@mail.example.org b 10.0.0.1", "x", 1), ("no data", None, None), (None, "y", 2), ("", "z", 3),
+            ("10.0.0.1 " * 20_000, "long", 4)]
+    docs = spark.createDataFrame(rows, "text string, spans string, doc_id long")
+    got = personal_data.redact_personal_data(docs, tagger.Tagger().fit(*tagger.labelled_windows(["some", "words", "here."])))
+    want = [("a [email] b [ip]", "x", 1), *rows[1:4], ("[ip] " * 20_000, "long", 4)]
+    assert [tuple(r) for r in got.collect()] == want
+
+
 def test_tagger_learns_labelled_spans():
     model = tagger.Tagger().fit(*tagger.labelled_windows(["some", "words", "here."]))
     windows, tags = tagger.labelled_windows(["other", "text,"], 500, seed=9)

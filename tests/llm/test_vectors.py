@@ -60,6 +60,26 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
         assert best == sorted((-int(rows[q] @ v), i) for i, v in enumerate(rows) if i != q)[:5]
 
 
+def test_top_products_of_odd_rows(spark):
+    schema = "vec_id long, vector array<long>, rank string, tree string"
+    rows = [(1, [1, 2]), (2, [3]), (2, [3]), (3, None), (4, [None, 1]), (None, [9, 9]), (5, [])]
+    table = spark.createDataFrame([(*r, "x", None) for r in rows], schema)
+    asked = spark.createDataFrame([(1, [1, 2], "x", None), (7, [0, 1, 1], "x", None), (8, None, "x", None)], schema)
+    got = metric_tree.top_inner_products(table, asked).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 2, 3), (1, 2, 5, 0), (7, 1, 1, 2), (7, 2, 2, 0), (7, 3, 5, 0)]
+    assert metric_tree.top_inner_products(table.limit(0), asked).count() == 0
+    assert metric_tree.top_inner_products(table, asked.limit(0)).count() == 0
+
+
+def test_links_of_odd_rows(spark):
+    schema = "vec_id long, embedding array<double>, label string, node string, space int"
+    rows = [(3, [1.0, 0.0], "a"), (3, [1.0, 0.0], "a"), (None, [1.0, 0.0], "a"), (4, [2.0, 0.0], "a"), (5, [1.0], "a"), (6, [1.0, 0.0], "b")]
+    table = spark.createDataFrame([(*r, None, None) for r in rows], schema)
+    got = sorted(map(str, (tuple(r) for r in cap_filters.near_duplicate_vectors(table).collect())))
+    assert got == sorted(map(str, [(3, 3, 3, True), (3, 3, 3, True), (None, 3, 3, False), (4, 3, 3, False), (5, 0, 5, True), (6, 0, 6, True)]))
+    assert cap_filters.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
 def test_components_reach_the_smallest_node(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
