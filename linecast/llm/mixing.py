@@ -27,6 +27,8 @@ BLOCKS_PER_SOURCE = 256
 SHARDS = 16
 BUCKET_DOCS = 2_000
 ORDER_RANGE = 1 << 40
+# Shares of texts are added up as whole multiples of one part in this many, so sums don't depend on their order.
+SHARE_UNIT = 1 << 20
 
 
 def cycling_weights(sources: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def mix_sources(docs: DataFrame, weights=cycling_weights, seed: int = 17) -> Dat
     """How many words a mix of the sources takes from each document.
 
     Needs ``doc_id``, ``text`` and ``source``. ``weights`` adds a positive ``weight`` to a table with one row per
-    ``source``. Returns one row per input row: ``doc_id, size, source_size, target, taken``. A text that is NULL
+    ``source``. Returns one row per input row: ``doc_id, source, size, source_size, target, taken``. A text that is NULL
     or has no words has size 0, and nothing is taken from it; NULL sources form one source. The same rows and seed give the same mix.
     """
     checkpoint_dir(docs.sparkSession)
@@ -140,22 +142,47 @@ def mix_sources(docs: DataFrame, weights=cycling_weights, seed: int = 17) -> Dat
     upto = (F.col("last_before") + F.col("last_passes")
             * (F.col("start") + F.col("size") - F.col("last") * F.col("block_words")))
     since = F.col("first_before") + F.col("first_passes") * (F.col("start") - F.col("first") * F.col("block_words"))
-    columns = ["doc_id", "size", "source_size", "target"]
+    columns = ["doc_id", named.alias("source"), "size", "source_size", "target"]
     words = F.greatest(F.lit(0), F.least(F.floor(upto) - F.floor(since), F.col("size") * MAX_PASSES))
     return (taken.select(*columns, words.cast("long").alias("taken"))
             .unionByName(placed.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"))))
 
 
+def _whole_copies(mix: DataFrame) -> DataFrame:
+    """``doc_id, source, copies``: the shares taken of each source's texts, rounded along a running total.
+
+    A text gets a copy whenever the total of the shares so far passes a half, so its copies are its share rounded down or up.
+    Texts next to each other in the order are of similar length. What is rounded away from one therefore comes
+    back with another of that length, and a source misses its words by about one text at most.
+    """
+    checkpoint_dir(mix.sparkSession)
+    share = F.round(F.sum("taken") / F.sum("size") * SHARE_UNIT).cast("long")
+    texts = (mix.where("size > 0").groupBy("doc_id", "source").agg(share.alias("share"), F.sum("size").alias("size"))
+             .withColumn("length", F.floor(F.log2("size"))).withColumn("key", _source_key(F.col("source"))).checkpoint())
+    counts = texts.groupBy("key", "length").agg(F.ceil(F.count("*") / BUCKET_DOCS).alias("n_buckets"))
+    spread = texts.join(counts, ["key", "length"]).withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.col("n_buckets")))
+    earlier = Window.partitionBy("key").orderBy(F.col("length").desc(), "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (spread.groupBy("key", "length", "bucket").agg(F.sum("share").alias("shares"))
+            .select("key", "length", "bucket", F.coalesce(F.sum("shares").over(earlier), F.lit(0)).alias("before")))
+    inside = Window.partitionBy("key", "length", "bucket").orderBy(F.col("size").desc(), "doc_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    upto = F.col("before") + F.col("inside") + SHARE_UNIT // 2
+    copies = F.floor(upto / SHARE_UNIT) - F.floor((upto - F.col("share")) / SHARE_UNIT)
+    return (spread.withColumn("inside", F.sum("share").over(inside)).join(sums, ["key", "length", "bucket"])
+            .select("doc_id", "source", copies.cast("int").alias("copies")))
+
+
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``mix`` (from ``mix_sources``) takes them, in whole documents.
 
-    A document comes once for each time that most of its words are taken, so some documents come up to
-    ``MAX_PASSES`` times and others not at all.
+    A document of which a part is taken comes whole or not at all, so that its source still gets its words; some
+    documents come up to ``MAX_PASSES`` times.
     """
-    copies = mix.where("size > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("_copies")).where("_copies > 0")
+    copies = _whole_copies(mix).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), _source_key(F.col("source")).alias("_source"), F.col("copies").alias("_copies"))
     row = docs.select(F.struct("*").alias("_row"))
-    repeated = row.join(copies, F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_id")))
+    repeated = row.join(copies, F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_id"))
+                        & (_source_key(F.col("_row.source")) == F.col("_source")))
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
 
 

@@ -82,6 +82,20 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.apply_mix(docs, got).columns == docs.columns
 
 
+def test_whole_documents_of_a_mix_keep_the_targets(spark):
+    # Made-up sources whose texts are longer than the blocks; from the first a third is taken.
+    rng = np.random.default_rng(3)
+    rows = [(i, "w " * int(rng.integers(500, 3_000)), s) for i, s in enumerate(["a"] * 120 + ["b"] * 60 + ["c"] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs).checkpoint()
+    target = {r.source: r.target for r in mix.select("source", "target").distinct().collect()}
+    words = Counter()
+    for r in mixing.apply_mix(docs, mix).collect():
+        words[r.source] += len(r.text) // 2
+    assert target["a"] < 0.5 * sum(len(t) // 2 for _, t, s in rows if s == "a")
+    assert all(abs(words[s] - target[s]) <= 3_000 for s in target)
+
+
 def test_pieces_equal_the_library_and_decode(docs):
     model = pieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=model)
