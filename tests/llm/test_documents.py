@@ -137,8 +137,23 @@ def test_language_model_counts_and_beats_single_words(spark, docs, mid_root):
 
 
 def test_model_probabilities_add_up():
-    table = language_model.train_log_bilinear(np.array([5, 700, 9_000]), np.array([3, 2, 1]), steps=5)
-    np.testing.assert_allclose((10 ** table).sum(1), 1)
+    share = np.arange(1.0, 97.0)
+    left, right, truth = np.array([0, 0, 0, 0, 0, 0]), np.array([0, 0, 0, 7, 7, 93]), np.array([5, 5, 5, 28, 28, 72])
+    model = language_model.LogBilinear.start(share).train(left, right, truth, share, steps=5)
+    two, one, nxt = (a.ravel() for a in np.meshgrid(np.arange(97), np.arange(97), np.arange(96), indexing="ij"))
+    np.testing.assert_allclose((10 ** model.log_scores(two, one, nxt)).reshape(-1, 96).sum(1), 1)
+
+
+def test_classes_and_training_grow_with_the_corpus(spark):
+    counts = spark.createDataFrame([(i, 97, 1_000 - i) for i in range(500)], "word long, ending int, n long")
+    small, large = (language_model.Vocabulary.build(counts, n) for n in (1_000, 64_000_000))
+    assert len(set(small.word_class)) == 49 and len(set(large.word_class)) == 401
+    share = np.ones(3)
+    truth = np.zeros(100, np.int64)
+    truth[57] = 2  # every token is seen, also when there are more than the steps asked for would take
+    start = language_model.LogBilinear.start(share)
+    learnt = start.train(np.where(truth == 2, 1, 0), truth * 0, truth, share, steps=1, batch=10)
+    assert np.abs(learnt.inputs[0, 1] - start.inputs[0, 1]).max() > 1e-4
 
 
 def test_languages_of_held_out_texts(spark, docs, mid_root):
