@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecast.llm.tagger import TAGS, WINDOW, Tagger, char_classes, labelled_windows
-from linecast.llm.words import text_blocks
+from linecast.llm.words import TextBlock, text_blocks
 from linecast.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -137,12 +137,11 @@ def _joined(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
 
 
-def _with_signal(batch: pa.RecordBatch) -> Iterator[int]:
-    """Rows whose text holds a digit or an at sign."""
-    for block in text_blocks(batch.column("text")):
-        signal = np.append(((block.data >= 48) & (block.data <= 57)) | (block.data == 64), False)
-        filled = np.diff(block.bounds) > 0
-        yield from (np.flatnonzero((np.add.reduceat(signal, block.bounds[:-1]) > 0) & filled) + block.first_row).tolist()
+def _with_signal(block: TextBlock) -> list[int]:
+    """Places of the texts that hold a digit or an at sign."""
+    signal = np.append(((block.data >= 48) & (block.data <= 57)) | (block.data == 64), False)
+    filled = np.diff(block.bounds) > 0
+    return np.flatnonzero((np.add.reduceat(signal, block.bounds[:-1]) > 0) & filled).tolist()
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -156,7 +155,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         for batch in batches:
             counts = np.zeros((4, batch.num_rows), np.int64)
             digests, spans = [hashlib.sha256(b"").hexdigest()] * batch.num_rows, [""] * batch.num_rows
-            for i in _with_signal(batch):
+            for i in (b.first_row + place for b in text_blocks(batch.column("text")) for place in _with_signal(b)):
                 strict, found = find_spans(batch.column("text")[i].as_py(), tagger)
                 for _, kind, _ in strict:
                     counts[kind, i] += 1
@@ -168,22 +167,28 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
+def _redacted(text: str, spans: list[Span]) -> str:
+    parts, end = [], 0
+    for a, kind, b in spans:
+        if a >= end:
+            parts += [text[end:a], f"[{KINDS[kind]}]"]
+        end = max(end, b)
+    return "".join([*parts, text[end:]])
+
+
 def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """The rows of ``docs`` with every span in ``text`` replaced by its kind in brackets, e.g. ``[email]``."""
     names = docs.columns
 
     def redact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i in _with_signal(batch):
-                parts, end = [], 0
-                for a, kind, b in find_spans(texts[i], tagger)[1]:
-                    if a >= end:
-                        parts += [texts[i][end:a], f"[{KINDS[kind]}]"]
-                    end = max(end, b)
-                texts[i] = "".join([*parts, texts[i][end:]])
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            for block in text_blocks(batch.column("text")):
+                part = batch.slice(block.first_row, block.size)
+                texts = part.column("text").to_pylist()
+                for i in _with_signal(block):
+                    texts[i] = _redacted(texts[i], find_spans(texts[i], tagger)[1])
+                columns = [pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.mapInArrow(redact, docs.schema)
 

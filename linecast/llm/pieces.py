@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from linecast.llm.segments import SegmentEncoder, spread
-from linecast.llm.words import text_blocks
+from linecast.llm.words import TextBlock, text_blocks
 from linecast.sources.tables import read_table
 
 SPACE = "▁"
 CUTS = b" \n\t"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 # Pairs of pieces whose cost a process remembers before it starts afresh.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 200_000
 
 
 class PieceTransducer:
@@ -131,6 +131,13 @@ def _encoder(path: str) -> tuple[PieceTransducer, SegmentEncoder]:
     return transducer, SegmentEncoder(transducer.encode_segments, CUTS)
 
 
+def _with_space(block: TextBlock) -> TextBlock:
+    """The block with a space put before every text that isn't empty."""
+    filled = np.diff(block.bounds) > 0
+    data = np.insert(block.data, block.bounds[:-1][filled], ord(" "))
+    return TextBlock(block.first_row, data, block.bounds + np.concatenate([[0], np.cumsum(filled)]))
+
+
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``piece_ids array<int>``: the ids of each whole ``text``; none for a NULL or empty text.
 
@@ -138,21 +145,18 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """
     docs = docs.drop("piece_ids")
     columns = docs.columns
-    prepared = "_" + max(columns, key=len)  # a name that no column has
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_path)[1]
         for batch in batches:
-            for block in text_blocks(batch.column(prepared)):
-                ids, bounds = encoder.encode_block(block)
+            for block in text_blocks(batch.column("text")):
+                ids, bounds = encoder.encode_block(_with_space(block))
                 part = batch.slice(block.first_row, block.size)
-                arrays = [part.column(c) for c in columns]
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*arrays, lists], [*columns, "piece_ids"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*columns, "piece_ids"])
 
     schema = docs.withColumn("piece_ids", F.array(F.lit(0))).schema
-    normal = F.when(F.length("text") > 0, F.concat(F.lit(" "), F.col("text")))
-    return docs.withColumn(prepared, normal.cast("string")).mapInArrow(encode, schema)
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -14,8 +14,8 @@ import numpy as np
 
 from linecast.llm.words import TextBlock, hash_spans
 
-# Segments that a process remembers before it starts afresh; this bounds memory and changes no result.
-REMEMBERED = 1_000_000
+# Bytes of segments' ids that a process remembers before it starts afresh; this bounds memory and changes no result.
+REMEMBERED_BYTES = 24 << 20
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ class SegmentEncoder:
         inside = place < len(self._hashes)
         known[inside] = self._hashes[place[inside]] == distinct[inside]
         if not known.all():
-            if len(self._hashes) + int((~known).sum()) > REMEMBERED:
+            if sum(a.nbytes for a in (self._hashes, self._first, self._count, self._ids)) > REMEMBERED_BYTES:
                 self._forget()
                 known[:] = False
             new = sample[~known]

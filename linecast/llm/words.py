@@ -67,10 +67,14 @@ def _chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]
         first += len(chunk)
 
 
-@lru_cache(maxsize=2)
-def _powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, ``2**exponent`` of each."""
-    n = 1 << exponent
+@lru_cache(maxsize=1)
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for blocks of the usual size; a single longer text gets its own, which aren't kept."""
+    return _powers(BLOCK_BYTES)
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         powers = np.full(n, base, dtype=np.uint64)
@@ -88,7 +92,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes ``data[starts[i]:ends[i]]`` for every i, wherever they lie."""
-    powers, inverses = _powers(max(20, int(len(data)).bit_length()))
+    powers, inverses = _block_powers() if len(data) <= BLOCK_BYTES else _powers(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
