@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -25,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +56,6 @@ def _encoder(path: str) -> tuple[SegmentEncoder, np.dtype]:
     """One encoder for a worker process, and the smallest type that holds the vocabulary's ids."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
 
     def encode(segments: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
@@ -107,35 +108,53 @@ def _frames(docs: DataFrame, tokenizer_path: str, dictionary: bytes) -> DataFram
         compress, "doc_id long, n_tokens long, frame binary")
 
 
-def _write_file(rows: list[pa.RecordBatch], folder: str, head: bytes) -> dict:
-    """Write one file; a retried task writes a new one, and only the manifest says which counts."""
-    table = pa.Table.from_batches(rows)
-    store, base = fs.FileSystem.from_uri(folder)
-    name = f"ids-{uuid.uuid4().hex}.tok"
-    offset, offsets = len(head), []
-    with store.open_output_stream(f"{base}/{name}") as out:
-        out.write(head)
-        for frame in table.column("frame"):
-            data = frame.as_buffer()
-            offsets.append(offset)
-            offset += data.size
-            out.write(data)
-        ids = table.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
-        counts = table.column("n_tokens").to_numpy()
-        for part in (ids, np.array([*offsets, offset]), counts):
-            out.write(part.astype("<i8").tobytes())
-        out.write(TAIL.pack(offset, len(ids), MAGIC))
-    return {"file": name, "n_docs": len(ids), "n_tokens": int(counts.sum())}
+class _FileWriter:
+    """Writes one file as its frames arrive, and keeps only the index until the end.
+
+    A retried task writes a new file, and only the manifest says which counts.
+    """
+
+    def __init__(self, place: int, folder: str, head: bytes):
+        self.place, self._name = place, f"ids-{uuid.uuid4().hex}.tok"
+        store, base = fs.FileSystem.from_uri(folder)
+        self._out = store.open_output_stream(f"{base}/{self._name}")
+        self._out.write(head)
+        self._ids, self._counts, self._sizes = [], [], [np.array([len(head)])]
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        for frame in rows.column("frame"):
+            self._out.write(frame.as_buffer())
+        self._ids.append(rows.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy())
+        self._counts.append(rows.column("n_tokens").to_numpy())
+        self._sizes.append(pc.binary_length(rows.column("frame")).to_numpy())
+
+    def close(self) -> pa.RecordBatch:
+        """Write the index; returns the file's row of the manifest."""
+        ids, counts, offsets = np.concatenate(self._ids), np.concatenate(self._counts), np.cumsum(np.concatenate(self._sizes), dtype=np.int64)
+        for part in (ids, offsets, counts):
+            self._out.write(part.astype("<i8").tobytes())
+        self._out.write(TAIL.pack(int(offsets[-1]), len(ids), MAGIC))
+        self._out.close()
+        return pa.RecordBatch.from_pylist([{"place": self.place, "file": self._name, "n_docs": len(ids), "n_tokens": int(counts.sum())}])
+
+
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Spark understands it, with the file system named, so that other readers look in the same place."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", store.makeQualified(path).toString())
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, docs_per_file: int = 20_000) -> DataFrame:
     """Encode whole texts and write their ids under ``folder``; returns the manifest.
 
     Needs ``doc_id`` and ``text``. A NULL text counts as empty, and every document ends with id 0. Rows are
-    ordered by ``doc_id``, NULL ids first; rows with equal ids follow in the order of their content. The manifest has
-    ``place`` (the file's place in that order), ``file``, ``n_docs``, ``n_tokens``, and ``start``: the ids in all files before it.
+    ordered by ``doc_id``, NULL ids first; rows with equal ids follow in the order of their content. Special tokens that stand in a text get their own
+    ids, as the tokenizer does by default. The manifest has ``place`` (the file's place in that order), ``file``, ``n_docs``,
+    ``n_tokens``, and ``start``: the ids in all files before it.
     """
     checkpoint_dir(docs.sparkSession)
+    folder = shared_uri(docs.sparkSession, folder)
     dictionary = train_dictionary(docs, tokenizer_path)
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
@@ -152,19 +171,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, docs_pe
         place = F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))), F.lit(0))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rows = None, []
+        file = None
         for batch in batches:
             places = batch.column("place").to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(places)]
             for first, end in zip(edges[:-1], edges[1:]):
-                if end > first and places[first] != current:
-                    if rows:
-                        yield pa.RecordBatch.from_pylist([{"place": current, **_write_file(rows, folder, head)}])
-                    current, rows = int(places[first]), []
+                if end > first and (file is None or places[first] != file.place):
+                    if file:
+                        yield file.close()
+                    file = _FileWriter(int(places[first]), folder, head)
                 if end > first:
-                    rows.append(batch.slice(first, end - first))
-        if rows:
-            yield pa.RecordBatch.from_pylist([{"place": current, **_write_file(rows, folder, head)}])
+                    file.add(batch.slice(first, end - first))
+        if file:
+            yield file.close()
 
     manifest = (_frames(docs, tokenizer_path, dictionary).withColumn("place", place.cast("long"))
                 .repartition(files, "place").sortWithinPartitions("place", "doc_id", "n_tokens", "frame")
@@ -204,6 +223,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before; ``ids_crc32`` is the CRC-32 of the ids as little-endian 32-bit integers.
     """
 
+    folder = shared_uri(manifest.sparkSession, folder)
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
