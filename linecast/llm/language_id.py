@@ -50,8 +50,8 @@ def ranked_ngrams(block: TextBlock, size: int | None) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     count = np.diff(np.append(starts, len(keys)))
     keys = keys[starts]
-    # One number sorts by text, falling count and n-gram; longer runs than 2**20 share a rank order by n-gram.
-    order = np.argsort(((keys >> 24) << 20) | ((1 << 20) - 1 - np.minimum(count, (1 << 20) - 1)), kind="stable")
+    # One number sorts by text and falling count, with ties in the order of n-grams; no text has 2**40 of one.
+    order = np.argsort(((keys >> 24) << 40) | ((1 << 40) - 1 - count), kind="stable")
     keys, count = keys[order], count[order]
     text = keys >> 24
     if size is not None:

@@ -7,7 +7,7 @@ both documents' union, which gives an estimate of their similarity.
 1. Documents with the same shingle set form one class, so copies are compared once.
 2. Similar sets share most of their retained values. Each class therefore enters only
    the inverted lists of its rarest values, as many as make a shared list certain when at least
-   ``MIN_SHARED`` values agree. Passages that many unlike documents share stay out of this.
+   as many values agree as a similar pair must share (``least_shared``). Passages that many unlike documents share stay out of this.
 3. In every list, each class is compared with the list's earliest document: estimate first,
    then the exact similarity on full sets. This takes as many pairs as list entries.
 4. Where a list still falls into several components, the classes outside the earliest document's
@@ -17,6 +17,7 @@ both documents' union, which gives an estimate of their similarity.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -31,11 +32,10 @@ from linecast.session import checkpoint_dir
 from linecast.sources.tables import read_table
 
 SKETCH_SIZE = 64
-# Of 64 sampled shingles of a union, two documents at the threshold of 0.8 share 51 on average, with a
-# deviation of 3.2; fewer than 34 agree in less than one pair in ten million.
-MIN_SHARED = 34
-# Pairs estimated this far below the threshold (six deviations) are not worth an exact comparison.
-ESTIMATE_SLACK = 0.3
+# Similar documents that share too few of their sampled shingles to be compared: less than one pair in two million.
+MISSED_SHARE = 4e-7
+# Pairs estimated this many deviations below the threshold are not worth an exact comparison.
+ESTIMATE_DEVIATIONS = 6
 # Shingles that one comparison task holds of either side.
 BLOCK_SHINGLES = 400_000
 # Ids (8 bytes each) that are sent to every executor at most; a longer list is joined by a shuffle.
@@ -71,6 +71,19 @@ def shingle_sets(docs: DataFrame, width: int, size: int | None = None) -> DataFr
         "doc_id long, n_shingles long, node long, shingles array<long>")
 
 
+def least_shared(percent: int) -> int:
+    """Sampled shingles that two documents with this similarity share, but for the least lucky ``MISSED_SHARE`` of pairs.
+
+    Of the union's ``SKETCH_SIZE`` smallest hashes, each lies in both sets with the probability ``percent / 100``.
+    """
+    share, missed = percent / 100, 0.0
+    for shared in range(SKETCH_SIZE + 1):
+        missed += math.comb(SKETCH_SIZE, shared) * share ** shared * (1 - share) ** (SKETCH_SIZE - shared)
+        if missed > MISSED_SHARE:
+            return shared
+    return SKETCH_SIZE
+
+
 def _list_entries(classes: DataFrame, percent: int) -> DataFrame:
     """``value, node, first_doc``: each class under the rarest values of its sketch."""
     entries = classes.select("node", F.explode("shingles").alias("value"))
@@ -79,7 +92,7 @@ def _list_entries(classes: DataFrame, percent: int) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("df", "value"))).alias("found"))
     found = found.join(classes.select("node", "first_doc", "n_shingles"), "node")
     held = F.least("n_shingles", F.lit(SKETCH_SIZE))
-    least = F.least(F.lit(MIN_SHARED), F.ceil(F.col("n_shingles") * percent / 100))
+    least = F.least(F.lit(least_shared(percent)), F.ceil(F.col("n_shingles") * percent / 100))
     # Values that no other class has are the rarest of all; they fill the first places.
     places = F.greatest(F.lit(0), held - least + 1 - (held - F.size("found"))).cast("int")
     return found.select("node", "first_doc", F.explode(F.slice("found", F.lit(1), places)).alias("f")).select(
@@ -105,7 +118,8 @@ def _links_to_pivots(pairs: DataFrame, classes: DataFrame, sets: DataFrame, perc
               .join(sketches.alias("b"), pairs["node"] == F.col("b.node")))
     union = F.slice(F.array_sort(F.array_union("a.shingles", "b.shingles")), 1, SKETCH_SIZE)
     hits = F.size(F.array_intersect(F.array_intersect("a.shingles", "b.shingles"), union))
-    likely = joined.where(hits >= F.size(union) * (percent / 100 - ESTIMATE_SLACK)).select("pivot", pairs["node"])
+    slack = ESTIMATE_DEVIATIONS * math.sqrt(percent / 100 * (1 - percent / 100) / SKETCH_SIZE)
+    likely = joined.where(hits >= F.size(union) * (percent / 100 - slack)).select("pivot", pairs["node"])
     return (likely.join(sets.alias("a"), F.col("pivot") == F.col("a.node"))
             .join(sets.alias("b"), likely["node"] == F.col("b.node"))
             .where(_similar(percent)).select(F.col("pivot").alias("a"), likely["node"].alias("b")))
@@ -216,11 +230,11 @@ def _label(sketches: DataFrame, firsts: DataFrame, near: DataFrame, across: Data
 def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``groups`` (from ``near_duplicates``) keeps: one of each group.
 
-    Of rows that repeat an id one stays. Rows with a NULL id can't be told apart and all stay.
+    Of rows that repeat an id one stays, always the same. Rows with a NULL id can't be told apart and all stay.
     """
     row = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"))
     kept = groups.where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    one = row.where("_id is not null").join(kept, "_id", "left_semi").groupBy("_id").agg(F.first("_row").alias("_row"))
+    one = row.where("_id is not null").join(kept, "_id", "left_semi").groupBy("_id").agg(F.min_by("_row", F.xxhash64("_row.text")).alias("_row"))
     return one.select("_row.*").unionByName(docs.where(F.col("doc_id").isNull()))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from linecast.llm.groups import join_groups
 from linecast.session import checkpoint_dir
 from linecast.sources.tables import read_table
 
@@ -71,24 +72,41 @@ def block_quotas(sources: DataFrame) -> DataFrame:
     return dealt.groupBy("source_key", shard.alias("shard")).agg(F.count("*").alias("blocks"))
 
 
-def _block_table(sources: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """Per source and block of its own words: how often it is taken, and the words taken before it."""
-    seats = quotas.groupBy("source_key").agg(F.sum("blocks").alias("seats"))
-    free = sources.join(seats, "source_key", "left").withColumn("seats", F.coalesce("seats", F.lit(0)))
-    words = F.sum(F.when(F.col("seats") > 0, F.col("target"))).over(Window.partitionBy())
-    count = F.sum("seats").over(Window.partitionBy())
-    free = (free.withColumn("block_words", F.greatest(F.lit(1.0), words / count))
-            .withColumn("whole", F.col("seats") == 0)
-            .withColumn("block_words", F.when(F.col("whole"), F.greatest("source_size", F.lit(1)).cast("double")).otherwise(F.col("block_words")))
-            .withColumn("n_blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / F.col("block_words"))).cast("long")))
-    blocks = free.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+def _with_blocks(sources: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add how each source is cut: ``block_words, n_blocks``, its blocks in the mix ``seats``, and ``ends``, the seats up to each shard.
+
+    A source at its limit is one block that is taken whole. One with too little weight for a block is cut once, after its target.
+    """
+    quota = F.collect_list(F.struct("shard", "blocks"))
+    seats = quotas.groupBy("source_key").agg(F.sum("blocks").alias("seats"), quota.alias("quota"))
+    ends = F.transform(F.sequence(F.lit(0), F.lit(SHARDS - 1)), lambda shard: F.aggregate(
+        F.filter("quota", lambda q: q.shard <= shard), F.lit(0).cast("long"), lambda sum_, q: sum_ + q.blocks))
+    everyone = Window.partitionBy()
+    words = F.sum(F.when(F.col("seats") > 0, F.col("target"))).over(everyone) / F.sum("seats").over(everyone)
+    full, none = F.col("target") >= F.col("source_size") * MAX_PASSES, F.col("seats") == 0
+    own = (F.when(full, F.col("source_size").cast("double")).when(none, F.col("target")).otherwise(words))
+    return (sources.join(seats, "source_key", "left").withColumn("ends", ends).withColumn("seats", F.coalesce("seats", F.lit(0)))
+            .withColumn("block_words", F.greatest(F.lit(1.0), own))
+            .withColumn("n_blocks", F.greatest(F.lit(1), F.least(F.ceil(F.col("source_size") / F.col("block_words")), F.when(none, F.lit(2)))).cast("long"))
+            .withColumn("full", full).drop("quota"))
+
+
+def _block_table(sources: DataFrame, seed: int) -> DataFrame:
+    """Per source and block of its own words: how often it is taken, for which ``shards``, and the words taken before it.
+
+    A source's blocks fill its seats in the order of a seeded hash, and the seats are those of the shards in turn.
+    """
+    blocks = sources.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     luck = F.row_number().over(Window.partitionBy("source_key").orderBy(F.xxhash64(F.lit(seed), "source_key", "block"), "block"))
-    passes = F.when(F.col("whole"), F.lit(MAX_PASSES)).otherwise(F.least(F.lit(MAX_PASSES), F.floor(
-        F.col("seats") / F.col("n_blocks")) + (F.col("luck") <= F.col("seats") % F.col("n_blocks")).cast("int")))
+    passes = (F.when(F.col("full"), F.lit(MAX_PASSES)).when(F.col("seats") == 0, (F.col("block") == 0).cast("int"))
+              .otherwise(F.least(F.lit(MAX_PASSES), F.floor(F.col("seats") / F.col("n_blocks"))
+                                 + (F.col("luck") <= F.col("seats") % F.col("n_blocks")).cast("int"))))
     blocks = blocks.withColumn("luck", luck).withColumn("passes", passes.cast("long"))
+    shards = F.transform(F.filter(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1)), lambda turn: turn < F.col("passes")), lambda turn: F.size(
+        F.filter("ends", lambda end: end < turn * F.col("n_blocks") + F.col("luck"))))
     held = F.least("block_words", F.col("source_size") - F.col("block") * F.col("block_words"))
     before = Window.partitionBy("source_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.select("source_key", "block", "block_words", "passes",
+    return blocks.select("source_key", "block", "passes", F.when(F.col("seats") > 0, shards).alias("shards"),
                          F.coalesce(F.sum(held * F.col("passes")).over(before), F.lit(0.0)).alias("taken_before"))
 
 
@@ -98,8 +116,8 @@ def _source_key(source: Column) -> Column:
 
 
 def _with_places(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add ``start``: the words before each document in its source's seeded order."""
-    spread = sized.join(sources.select("source_key", "n_docs"), "source_key").withColumn(
+    """Add the source's figures and ``start``: the words before each document in its source's seeded order."""
+    spread = join_groups(sized, sources.drop("source", "weight", "ends", "seats", "full"), "source_key", "n_docs", "order").withColumn(
         "bucket", F.floor(F.col("order") / ORDER_RANGE * F.ceil(F.col("n_docs") / BUCKET_DOCS)).cast("long"))
     bucket = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = (spread.groupBy("source_key", "bucket").agg(F.sum("size").alias("words"))
@@ -108,14 +126,15 @@ def _with_places(sized: DataFrame, sources: DataFrame) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, -1))
     return (spread.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .join(sums, ["source_key", "bucket"])
-            .select("doc_id", "source_key", "size", (F.col("before") + F.col("inside")).alias("start")))
+            .withColumn("start", F.col("before") + F.col("inside")).drop("bucket", "before", "inside"))
 
 
 def mix_sources(docs: DataFrame, weights=cycling_weights, seed: int = 17) -> DataFrame:
     """How many words a mix of the sources takes from each document.
 
     Needs ``doc_id``, ``text`` and ``source``. ``weights`` adds a positive ``weight`` to a table with one row per
-    ``source``. Returns one row per input row: ``doc_id, source, size, source_size, target, taken``. A text that is NULL
+    ``source``. Returns one row per input row: ``doc_id, source, size, source_size, target, taken, shards``, the last being the shards
+    of the mix that its first and last words go to; each shard has the sources in the right proportions. A text that is NULL
     or has no words has size 0, and nothing is taken from it; NULL sources form one source. The same rows and seed give the same mix.
     """
     checkpoint_dir(docs.sparkSession)
@@ -126,17 +145,16 @@ def mix_sources(docs: DataFrame, weights=cycling_weights, seed: int = 17) -> Dat
     sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     named = F.when(F.col("source_key") != "", F.substring("source_key", 2, 1 << 30))
     sources = source_targets(weights(sources.withColumn("source", named))).checkpoint()
-    blocks = _block_table(sources, block_quotas(sources), seed).checkpoint()
+    sources = _with_blocks(sources, block_quotas(sources)).checkpoint()
+    blocks = _block_table(sources, seed).checkpoint()
     # The words taken before a position: those before its block, and the block's passes times the rest.
-    placed = _with_places(sized, sources).join(
-        sources.select("source_key", "source_size", "target"), "source_key").join(
-        blocks.where("block = 0").select("source_key", "block_words"), "source_key")
+    placed = _with_places(sized, sources)
     end = F.greatest(F.col("start") + F.col("size") - 1, F.col("start"))
-    placed = (placed.withColumn("first", F.floor(F.col("start") / F.col("block_words")))
-              .withColumn("last", F.floor(end / F.col("block_words"))))
+    for side, at in (("first", F.col("start")), ("last", end)):
+        placed = placed.withColumn(side, F.least(F.floor(at / F.col("block_words")), F.col("n_blocks") - 1))
     taken = placed.where("size > 0")
     for side in ("first", "last"):
-        found = blocks.select("source_key", F.col("block").alias(side), F.col("passes").alias(f"{side}_passes"),
+        found = blocks.select("source_key", F.col("block").alias(side), F.col("passes").alias(f"{side}_passes"), F.col("shards").alias(f"{side}_shards"),
                               F.col("taken_before").alias(f"{side}_before"))
         taken = taken.join(found, ["source_key", side])
     upto = (F.col("last_before") + F.col("last_passes")
@@ -144,8 +162,11 @@ def mix_sources(docs: DataFrame, weights=cycling_weights, seed: int = 17) -> Dat
     since = F.col("first_before") + F.col("first_passes") * (F.col("start") - F.col("first") * F.col("block_words"))
     columns = ["doc_id", named.alias("source"), "size", "source_size", "target"]
     words = F.greatest(F.lit(0), F.least(F.floor(upto) - F.floor(since), F.col("size") * MAX_PASSES))
-    return (taken.select(*columns, words.cast("long").alias("taken"))
-            .unionByName(placed.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"))))
+    # Sources without seats in any shard go whole or in a small part; their documents are dealt to the shards by their order.
+    dealt = F.when(words > 0, F.array(F.pmod("order", F.lit(SHARDS)).cast("int"))).otherwise(F.array().cast("array<int>"))
+    shards = F.coalesce(F.array_sort(F.array_union("first_shards", "last_shards")), dealt)
+    return (taken.select(*columns, words.cast("long").alias("taken"), shards.alias("shards"))
+            .unionByName(placed.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"), F.array().cast("array<int>").alias("shards"))))
 
 
 def _whole_copies(mix: DataFrame) -> DataFrame:

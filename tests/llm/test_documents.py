@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ import corpus_pipeline
 from linecast.llm import (
     language_id, language_model, minhash, mixing, personal_data, pieces, quality, tagger, token_files,
 )
+from linecast.llm.words import text_blocks
 from linecast.session import fresh_output_dir
 from linecast.sources.tables import read_table
 
@@ -47,19 +49,20 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+@pytest.mark.parametrize("width, percent", [(5, 80), (4, 80), (5, 60)])
+def test_near_duplicates_equal_all_pairs(docs, width, percent):
     rows = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
     sets = {}
     for i, text in rows.items():
         words = _words(text)
-        sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+        sets[i] = {tuple(words[k:k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
     root = {i: i for i in sets}
     for _ in range(3):
         for a, b in combinations(sorted(sets), 2):
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 80 * len(sets[a] | sets[b]):
+            if both and 100 * both >= percent * len(sets[a] | sets[b]):
                 root[a] = root[b] = min(root[a], root[b])
-    got = minhash.near_duplicates(docs)
+    got = minhash.near_duplicates(docs, width, percent / 100)
     assert got.count() == docs.count()
     for r in got.where("doc_id is not null").collect():
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root[r.doc_id], root[r.doc_id] == r.doc_id)
@@ -68,6 +71,13 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert kept.where("doc_id is not null").count() == len(set(root.values()))
 
 
+def test_contained_texts_are_found_at_low_similarity(spark):
+    words = [f"w{i}" for i in range(4_000)]
+    rows = [(2 * i + half, " ".join(words[200 * i:200 * i + (200 if half else 124)])) for i in range(20) for half in (0, 1)]
+    groups = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), similarity=0.6)
+    assert groups.where("kept").count() == 20
+
+
 def test_mix_comes_near_its_targets(docs):
     got = mixing.mix_sources(docs)
     assert got.count() == docs.count()
@@ -82,6 +92,28 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.apply_mix(docs, got).columns == docs.columns
 
 
+def test_shards_of_a_mix_keep_the_proportions(spark):
+    # Made-up sources of one-word texts, which lie in one block each.
+    rows = [(i, "w", s) for i, s in enumerate(["a"] * 9_000 + ["b"] * 7_000 + ["c"] * 20)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    words = Counter((r.source, s) for r in mix for s in r.shards)
+    for source in ("a", "b"):
+        target = next(r.target for r in mix if r.source == source) / mixing.SHARDS
+        assert all(abs(words[source, s] - target) < 0.05 * target + 50 for s in range(mixing.SHARDS))
+    assert all(len(r.shards) == 1 for r in mix if r.source == "c") and sum(r.taken for r in mix if r.source == "c") == 60
+
+
+def test_a_source_with_little_weight_gets_its_few_words(spark):
+    docs = spark.createDataFrame([(i, "w " * 20, "ab"[i % 2]) for i in range(2_000)], "doc_id long, text string, source string")
+
+    def weights(sources):
+        return sources.withColumn("weight", F.when(F.col("source") == "a", 1.0).otherwise(2_000.0))
+
+    rows = mixing.mix_sources(docs, weights).collect()
+    target = next(r.target for r in rows if r.source == "a")
+    assert 0 < target < 40 and abs(sum(r.taken for r in rows if r.source == "a") - target) <= 1
+
+
 def test_whole_documents_of_a_mix_keep_the_targets(spark):
     # Made-up sources whose texts are longer than the blocks; from the first a third is taken.
     rng = np.random.default_rng(3)
@@ -108,6 +140,7 @@ def test_pieces_equal_the_library_and_decode(docs):
 def test_token_files_hold_the_ids(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    docs = docs.unionByName(docs.limit(1).withColumns({"doc_id": F.lit(900), "text": F.lit("a <|endoftext|> b  <|endoftext|>\n c<|endoftext|>")}))
     folder = fresh_output_dir(spark, "tokens")
     manifest = token_files.write_token_files(docs, path, folder, docs_per_file=20)
     assert manifest.count() > 2
@@ -156,6 +189,12 @@ def test_classes_and_training_grow_with_the_corpus(spark):
     assert np.abs(learnt.inputs[0, 1] - start.inputs[0, 1]).max() > 1e-4
 
 
+def test_frequent_ngrams_rank_by_their_true_count():
+    text = "e" * 1_200_000 + " " + "a" * 1_100_000
+    block = next(text_blocks(pa.array([text])))
+    assert language_id.ranked_ngrams(block, 2)[1].tolist() == [ord("e"), ord("e") * 257]
+
+
 def test_languages_of_held_out_texts(spark, docs, mid_root):
     got = language_id.identify_documents_query(spark, mid_root).join(read_table(spark, mid_root, "documents"), "doc_id")
     right = got.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
