@@ -15,7 +15,7 @@ from linecast.operators.flatten import (
 from linecast.operators.quotes import explode_quotes
 from linecast.session import fresh_output_dir
 from linecast.sources.sinks import read_by_season, write_by_season
-from linecast.sources.tables import read_table
+from linecast.sources.tables import read_feed
 
 # Flat table name -> (landed table, builder).
 FLAT_TABLES = {
@@ -30,7 +30,7 @@ FLAT_TABLES = {
 
 def build_flat_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     source, builder = FLAT_TABLES[name]
-    return builder(read_table(spark, root, source))
+    return builder(read_feed(spark, root, source))
 
 
 def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from linecast.plans import batch_jobs, datasets
+from linecast.plans import batch_jobs, datasets, ingest
 from linecast.plans.reference_sql import statement
 from linecast.sources.sinks import replace_seasons, write_csv
 from linecast.sources.tables import read_table
@@ -50,6 +50,25 @@ def test_build_datasets_counts_match_queries(spark, small_root):
     assert again == rows
 
 
+def test_optional_feeds_may_be_absent(spark, small_root):
+    root, out = tempfile.mkdtemp(prefix="feeds-"), tempfile.mkdtemp(prefix="raw-")
+    for name in ("games", "game_lines", "team_game_stats", "sp_ratings"):
+        os.symlink(os.path.join(small_root, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    tables = {r.table_name for r in batch_jobs.write_raw_tables_by_season(spark, root, 2020, 2021, out).collect()}
+    assert tables == {"games", "lines", "advanced_stats", "team_sp"}
+    assert ingest.ingest_fpi_ratings_query(spark, root).columns == ingest.ingest_fpi_ratings_query(spark, small_root).columns
+
+
+def test_csv_keeps_any_text(spark):
+    # Made-up values that CSV treats specially.
+    values = ["A\nB", 'say "no"', "back\\slash", 'end\\', '\\"', " a,b ", "\r\n", "'", None]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, home_team string")
+    path = tempfile.mkdtemp(prefix="csv-")
+    back = batch_jobs.export_totals_csv(table, path)
+    assert sorted((int(r.i), r.home_team or None) for r in back.collect()) == list(enumerate(values))
+    assert batch_jobs.load_training_csv(spark, path).count() == len(values)
+
+
 def test_training_csv_keeps_present_groups_only(spark, small_root):
     games, lines = read_table(spark, small_root, "games"), read_table(spark, small_root, "game_lines")
     inputs = datasets.training_inputs(spark, small_root)
