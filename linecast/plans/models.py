@@ -23,9 +23,10 @@ from linecast.operators import backtest, metrics
 from linecast.operators.boosting import (
     FEATURES, HOLDOUT_SETTINGS, TARGET, WALK_FORWARD_SETTINGS, TreeSettings, assemble,
     concurrent_fits, fit_calibrated, fit_member, fold_tasks, run_concurrently, tuning_grid,
-    with_calibrated_probability, with_tree_probability,
+    with_calibrated_probability,
 )
 from linecast.operators.ordering import holdout_split, positions
+from linecast.operators.tree_boosting import BoostedTrees, fit_trees
 from linecast.plans.features import (
     LABEL, MODEL_INPUTS, FeatureInputs, TrainingInputs, feature_table, upcoming_features,
 )
@@ -103,12 +104,12 @@ def tune_hyperparameters(model_rows: ModelRows, grid: list[TreeSettings] | None
         LABEL, FEATURES)).persist()
     in_sample = roles.where(F.col("role") == "both").limit(1).count() > 0
 
-    fitted = run_concurrently(lambda s: s.classifier().fit(fit_rows), grid,
+    fitted = run_concurrently(lambda s: fit_trees(fit_rows, s, FEATURES, TARGET), grid,
                               workers or model_rows.workers)
     fit_rows.unpersist()
     scored = None
     for k, model in enumerate(fitted):
-        part = with_tree_probability(model, validate_rows, "p").select(
+        part = model.with_probability(validate_rows, FEATURES, "p").select(
             F.lit(k).alias("setting"), "p", LABEL)
         scored = part if scored is None else scored.unionByName(part)
     auc = metrics.roc_auc(scored, ["setting"]).select("setting", "auc")
@@ -211,17 +212,20 @@ def write_predictions(predictions: DataFrame, path: str) -> DataFrame:
     return read_by_season(spark, path, predictions.select(*PREDICTION_COLUMNS).schema)
 
 
+def uncalibrated_model(model_rows: ModelRows, settings: TreeSettings = HOLDOUT_SETTINGS) -> BoostedTrees:
+    """The boosted trees alone, fitted on the training rows."""
+    return fit_trees(model_rows.train(), settings, FEATURES, TARGET)
+
+
 def feature_importance(model_rows: ModelRows, settings: TreeSettings = HOLDOUT_SETTINGS,
                        top: int = 10) -> DataFrame:
     """The ``top`` inputs by importance in an uncalibrated model of the training rows.
 
-    Importances are normalised to sum to 1 over all inputs; ties go to the
-    earlier input in table order.
+    An input's importance is the mean gain of its splits; importances sum to 1
+    over all inputs, and ties go to the earlier input in table order.
     """
-    model = settings.classifier().fit(model_rows.train())
-    values = model.featureImportances.toArray()
-    total = float(values.sum())
-    shares = [(name, float(v) / total if total > 0 else 0.0) for name, v in zip(MODEL_INPUTS, values)]
+    values = uncalibrated_model(model_rows, settings).importance(len(MODEL_INPUTS))
+    shares = list(zip(MODEL_INPUTS, values.tolist()))
     ranked = sorted(enumerate(shares), key=lambda item: (-item[1][1], item[0]))[:top]
     return model_rows.rows.sparkSession.createDataFrame(
         [(rank + 1, name, share) for rank, (_, (name, share)) in enumerate(ranked)],
@@ -319,6 +323,12 @@ def walk_forward_predictions_query(spark: SparkSession, root: str) -> DataFrame:
         return write_predictions(walk_forward_predictions(rows), fresh_output_dir(spark, "walk-forward-predictions"))
 
 
+def boosted_tree_model_query(spark: SparkSession, root: str) -> DataFrame:
+    """The trees of the uncalibrated training-split model, one row per node."""
+    with ModelRows.build(FeatureInputs.read(spark, root)) as rows:
+        return uncalibrated_model(rows).table(spark, list(MODEL_INPUTS))
+
+
 def top_feature_importance_query(spark: SparkSession, root: str) -> DataFrame:
     """The ten most important inputs of the uncalibrated training-split model."""
     with ModelRows.build(FeatureInputs.read(spark, root)) as rows:
