@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecast.functions.columns import folded_name, has_total_count, usable_key, whole_number
-from linecast.plans.datasets import games_with_closing_line, totals_dataset
+from linecast.functions.columns import folded_name, has_total_count, kickoff_timestamp, usable_key, whole_number
+from linecast.operators.quotes import explode_quotes
+from linecast.operators.schedule import rest_days
+from linecast.operators.season_sketches import answer_ranges, summarise_seasons
+from linecast.plans.datasets import first_arrival_games, games_with_closing_line, totals_dataset
+from linecast.session import fresh_output_dir
 from linecast.sources.tables import read_table
 
 
@@ -30,6 +34,28 @@ def over_rate_by_season_provider(totals: DataFrame) -> DataFrame:
     )
 
 
+# Profit of a won stake of 1 at odds of 1.909.
+WIN_PROFIT = 0.909
+MARKET_KINDS = ("season", "provider", "conference_game", "neutral_site")
+
+
+def market_bias(totals: DataFrame, kinds: tuple[str, ...] = MARKET_KINDS) -> DataFrame:
+    """What betting every over or every under would have returned, for every subset of ``kinds`` and each of its groups.
+
+    One pass makes all levels. ``level`` names the columns of the subset, joined by '+', or is 'all'. It tells a group of real
+    NULLs from a column that the level leaves out.
+    """
+    played = totals.where(F.col("home_points").isNotNull() & F.col("away_points").isNotNull())
+    counts, share = _outcome_counts()
+    names = F.concat_ws("+", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in kinds])
+    overs, unders = F.col("overs"), F.col("unders")
+    decided = F.when(overs + unders > 0, overs + unders)
+    return played.cube(*kinds).agg(F.when(names == "", "all").otherwise(names).alias("level"), *counts, share.alias("over_share")).select(
+        "level", *kinds, "games", "overs", "unders", "pushes", "over_share",
+        (100 * (WIN_PROFIT * overs - unders) / decided).alias("over_roi_pct"),
+        (100 * (WIN_PROFIT * unders - overs) / decided).alias("under_roi_pct"))
+
+
 def team_over_under_record(totals: DataFrame) -> DataFrame:
     """Per team and season: played lined games against the closing total.
 
@@ -131,3 +157,21 @@ def unmatched_teams_query(spark: SparkSession, root: str) -> DataFrame:
         F.col("home_points").isNotNull() & F.col("away_points").isNotNull())
     return unmatched_teams(played, *[read_table(spark, root, name) for name in (
         "team_game_stats", "sp_ratings", "fpi_ratings", "returning_production")])
+
+
+def market_bias_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """Returns of betting every over or under, by season, provider, conference and neutral games at every level."""
+    return market_bias(totals_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines")))
+
+
+def team_rest_days_query(spark: SparkSession, root: str) -> DataFrame:
+    """Rest, other games within a week and rest advantage of both teams of every played game."""
+    games = first_arrival_games(read_table(spark, root, "games")).withColumn("date", kickoff_timestamp("start_date"))
+    return rest_days(games.where("home_points is not null and away_points is not null and date is not null"))
+
+
+def season_range_quotes_query(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes, games and the spread of totals for every range of seasons, from one stored summary per season."""
+    path = fresh_output_dir(spark, "season-summaries")
+    summarise_seasons(explode_quotes(read_table(spark, root, "game_lines"))).write.parquet(path)
+    return answer_ranges(spark.read.parquet(path))

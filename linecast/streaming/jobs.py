@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linecast.session import fresh_output_dir
-from linecast.sources.tables import read_table, table_path
+from linecast.sources.tables import read_table
 from linecast.streaming import games as game_stream
 from linecast.streaming import totals as totals_stream
+from linecast.streaming.source import stream_source
 
 # Files that one micro-batch reads at most, which bounds its work.
 FILES_PER_BATCH = 256
 
 
-def stream_source(root: str, name: str) -> str:
-    """A file-stream source path for one landed table (a folder or a single file)."""
-    return table_path(root, name) + "*"
-
-
 def streaming_ingest_games_query(spark: SparkSession, root: str) -> DataFrame:
     """Stream the games feed into a season-partitioned first-delivery table; returns it."""
     work = fresh_output_dir(spark, "stream-games")
