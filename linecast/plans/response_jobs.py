@@ -30,15 +30,18 @@ PARSERS = {
 LANDED = "landed_season"
 
 
-def _replace_seasons(table: DataFrame, path: str) -> DataFrame:
-    """Write a table with ``LANDED`` by that season, replacing the seasons it has, and read those written rows back."""
+def _replace_seasons(table: DataFrame, path: str, seasons: list[int]) -> DataFrame:
+    """Make ``seasons`` under ``path`` hold exactly the rows of ``table``, by ``LANDED``, and read those back."""
+    spark = table.sparkSession
     stored = table.select(*[F.col(c).alias("record_season" if c == "season" else c) for c in table.columns]).withColumnRenamed(LANDED, "season")
+    filled = [r.season for r in stored.select("season").distinct().collect()]
     write_by_season(stored, path)
-    if not table.take(1):  # a file without rows keeps the columns readable
-        table.sparkSession.createDataFrame([], stored.drop("season").schema).write.mode("overwrite").parquet(
-            f"{path}/season=__HIVE_DEFAULT_PARTITION__")
-    back = table.sparkSession.read.schema(stored.schema).parquet(path)
-    back = back.join(F.broadcast(table.select(F.col(LANDED).alias("season")).distinct()), "season", "left_semi")
+    landed = spark.read.schema(stored.schema).parquet(path)
+    emptied = landed.where(F.col("season").isin(seasons) & ~F.col("season").isin(filled)).select("season").distinct().collect()
+    # A file without rows replaces a season's old ones, and keeps the columns of an absent feed readable.
+    for season in [r.season for r in emptied] + ([] if filled else ["__HIVE_DEFAULT_PARTITION__"]):
+        spark.createDataFrame([], stored.drop("season").schema).write.mode("overwrite").parquet(f"{path}/season={season}")
+    back = spark.read.schema(stored.schema).parquet(path).where(F.col("season").isin(filled))
     return back.select(*[F.col({"season": "record_season", LANDED: "season"}.get(c, c)).alias(c) for c in table.columns])
 
 
@@ -76,18 +79,19 @@ def build_datasets_from_responses(spark: SparkSession, responses: str, out_dir:
     """
     checkpoint_dir(spark)
     out_dir = out_dir.rstrip("/")
+    listed = {feed: list_responses(spark, responses, feed, first, last) for feed in PARSERS}
+    seasons = [r.season for r in reduce(DataFrame.unionByName, listed.values()).select("season").distinct().collect()]
     tables, counts = {}, []
     for feed, parse in PARSERS.items():
         records = payloads.split_records(read_responses(spark, responses, feed, first, last)).withColumn(LANDED, F.col("season")).checkpoint()
-        tables[feed] = _replace_seasons(parse(records, within=LANDED), f"{out_dir}/{feed}")
+        tables[feed] = _replace_seasons(parse(records, within=LANDED), f"{out_dir}/{feed}", seasons)
         filled = records.groupBy("season").agg(F.countDistinct("body_id").alias("filled"))
         rows = tables[feed].groupBy(F.col(LANDED).alias("season")).agg(F.count(F.lit(1)).alias("rows"))
-        files = list_responses(spark, responses, feed, first, last)
-        counts.append(files.join(filled, "season", "left").join(rows, "season", "left").select(
+        counts.append(listed[feed].join(filled, "season", "left").join(rows, "season", "left").select(
             "season", F.lit(feed).alias("output"), "files",
             (F.col("files") - F.coalesce("filled", F.lit(0))).alias("empty_files"), F.coalesce("rows", F.lit(0)).alias("rows")))
     for name, dataset in zip(("totals_dataset", "training_dataset"), datasets_by_season(tables)):
-        written = _replace_seasons(dataset, f"{out_dir}/{name}")
+        written = _replace_seasons(dataset, f"{out_dir}/{name}", seasons)
         none = F.lit(None).cast("long")
         counts.append(written.groupBy(F.col(LANDED).alias("season")).agg(F.count(F.lit(1)).alias("rows")).select(
             "season", F.lit(name).alias("output"), none.alias("files"), none.alias("empty_files"), "rows"))
