@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecast.functions.columns import folded_name, has_total_count, kickoff_timestamp, usable_key, whole_number
-from linecast.operators.quotes import explode_quotes
+from linecast.functions.columns import folded_name, has_total_count, kickoff_timestamp, points_total, usable_key, whole_number
+from linecast.operators.quotes import closing_line, explode_quotes
 from linecast.operators.schedule import rest_days
 from linecast.operators.season_sketches import answer_ranges, summarise_seasons
 from linecast.plans.datasets import first_arrival_games, games_with_closing_line, totals_dataset
@@ -159,6 +159,41 @@ def unmatched_teams_query(spark: SparkSession, root: str) -> DataFrame:
         "team_game_stats", "sp_ratings", "fpi_ratings", "returning_production")])
 
 
+# Columns of the totals dataset that come from the game's own row; the closing line is the same whatever row is kept.
+GAME_VALUES = ("season", "week", "start_date", "neutral_site", "conference_game", "home_team", "away_team", "home_points",
+               "away_points", "venue_id")
+
+
+def correction_impact(games: DataFrame, game_lines: DataFrame) -> DataFrame:
+    """Games whose totals row would differ if the latest delivery counted instead of the first, with totals and labels of both.
+
+    One aggregation finds both deliveries, and only games that were really corrected go on to the join with the closing line.
+    A label is NULL for a push or without both scores.
+    """
+    regular = games.where((F.col("season_type") == "regular") & F.col("game_id").isNotNull())
+    row = F.struct(*GAME_VALUES)
+    both = regular.groupBy("game_id").agg(F.min_by(row, "arrival_seq").alias("first"), F.max_by(row, "arrival_seq").alias("latest"))
+    corrected = both.where(~F.col("first").eqNullSafe(F.col("latest"))).join(closing_line(explode_quotes(game_lines)), "game_id")
+    line = F.col("closing_total")
+    for side in ("first", "latest"):
+        total = points_total(f"{side}.home_points", f"{side}.away_points")
+        played = F.col(f"{side}.home_points").isNotNull() & F.col(f"{side}.away_points").isNotNull()
+        outcome = F.when(total != line, (total > line).cast("int"))
+        corrected = corrected.withColumns({f"{side}_total": total, f"{side}_result": outcome, f"{side}_label": F.when(played, outcome)})
+    pairs = {c: (F.col(f"first.{c}"), F.col(f"latest.{c}")) for c in GAME_VALUES}
+    pairs |= {c: (F.col("first_total"), F.col("latest_total")) for c in ("actual_total", "actual_total_minus_total")}
+    pairs |= {"over_result": (F.col("first_result"), F.col("latest_result")),
+              "push": (F.col("first_total") == line, F.col("latest_total") == line)}
+    changed = F.array_compact(F.array(*[F.when(~a.eqNullSafe(b), F.lit(c)) for c, (a, b) in sorted(pairs.items())]))
+    return corrected.select("game_id", F.col("first.season").alias("season"), changed.alias("changed_columns"),
+                            "first_total", "latest_total", "first_label", "latest_label")
+
+
+def correction_impact_query(spark: SparkSession, root: str) -> DataFrame:
+    """Games and training labels that later corrections would change."""
+    return correction_impact(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
+
+
 def market_bias_report_query(spark: SparkSession, root: str) -> DataFrame:
     """Returns of betting every over or under, by season, provider, conference and neutral games at every level."""
     return market_bias(totals_dataset(read_table(spark, root, "games"), read_table(spark, root, "game_lines")))

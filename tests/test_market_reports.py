@@ -12,10 +12,11 @@ from linecast.plans.reference_sql import statement
 from linecast.sources.tables import read_table
 from linecast.streaming import game_days
 
-from compare import assert_same, duck
+from compare import assert_same
 
 
 @pytest.mark.parametrize("name,query", [
+    ("correction_impact", reports.correction_impact_query),
     ("market_bias_report", reports.market_bias_report_query),
     ("team_rest_days", reports.team_rest_days_query),
     ("publish_game_days", game_days.publish_game_days_query),
@@ -57,4 +58,3 @@ def test_a_published_day_never_changes(spark, small_root):
         assert all(now[day] == row for day, row in published.items()) and len(now) > len(published)
         published = now
     assert_same(game_days.read_game_days(spark, out), small_root, statement("publish_game_days"))
-    assert duck(small_root)
