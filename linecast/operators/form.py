@@ -77,14 +77,21 @@ def _mean(h: Column, n: Column, value) -> Column:
     return F.when(n > 0, total / n)
 
 
-def history_at_instants(rows: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
-    """Form statistics per ``(team, date)`` over the ``length`` latest earlier rows."""
-    tails = _instant_tails(rows, length)
+def latest_before(rows: DataFrame, item: Column, length: int = HISTORY_LENGTH) -> DataFrame:
+    """``team, date, h``: for each instant of a team, the ``item`` of its ``length`` latest earlier rows.
+
+    ``item`` is a struct that begins with ``date`` and ``game_id``.
+    """
+    tails = _instant_tails(rows, length, item)
     earlier = Window.partitionBy("team").orderBy("date").rowsBetween(-length, -1)
     gathered = tails.select(
         "team", "date", F.array_sort(F.flatten(F.collect_list("tail").over(earlier))).alias("prev"))
-    h = F.slice("prev", F.greatest(F.size("prev") - (length - 1), F.lit(1)), length)
-    return form_statistics(gathered.select("team", "date", h.alias("h")))
+    return gathered.select("team", "date", F.slice("prev", F.greatest(F.size("prev") - (length - 1), F.lit(1)), length).alias("h"))
+
+
+def history_at_instants(rows: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """Form statistics per ``(team, date)`` over the ``length`` latest earlier rows."""
+    return form_statistics(latest_before(rows, _history_item(), length))
 
 
 def form_statistics(with_history: DataFrame) -> DataFrame:
@@ -112,11 +119,11 @@ def form_statistics(with_history: DataFrame) -> DataFrame:
     )
 
 
-def _instant_tails(rows: DataFrame, length: int) -> DataFrame:
+def _instant_tails(rows: DataFrame, length: int, item: Column) -> DataFrame:
     """Per ``(team, date)``: the at most ``length`` latest history items of that instant."""
     dated = rows.where(F.col("date").isNotNull() & F.col("team").isNotNull())
     latest = Window.partitionBy("team", "date").orderBy(F.col("game_id").desc())
-    return (dated.select("team", "date", "game_id", _history_item().alias("item"))
+    return (dated.select("team", "date", "game_id", item.alias("item"))
             .withColumn("_r", F.row_number().over(latest))
             .where(F.col("_r") <= length)
             .groupBy("team", "date")
@@ -133,7 +140,7 @@ def form_before(rows: DataFrame, probes: DataFrame, length: int = HISTORY_LENGTH
     over the team's earlier instants, with probes ordered before history rows
     of the same instant. Both windows run over one row per team and instant.
     """
-    tails = _instant_tails(rows, length)
+    tails = _instant_tails(rows, length, _history_item())
     upto_w = Window.partitionBy("team").orderBy("date").rowsBetween(-(length - 1), 0)
     upto = tails.select(
         "team", "date", F.array_sort(F.flatten(F.collect_list("tail").over(upto_w))).alias("upto"))

@@ -31,15 +31,16 @@ def has_total(quote: Column) -> Column:
     return total.isNotNull() & ~F.isnan(total)
 
 
-def explode_quotes(game_lines: DataFrame) -> DataFrame:
+def explode_quotes(game_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per quote that carries a total.
 
     ``game_id`` is the delivery's id text read as a whole number (NULL when it
     is not one); ``game_id_text`` keeps the raw text and ``qpos`` the 0-based
     position in the delivery's array. A NULL or empty array gives no rows.
+    ``keep`` names further columns of the delivery to carry along.
     """
     rows = game_lines.select(
-        "game_id", "season", "arrival_seq",
+        "game_id", "season", "arrival_seq", *keep,
         F.posexplode("lines").alias("qpos", "q"),
     ).where(has_total(F.col("q")))
     return rows.select(
@@ -51,6 +52,7 @@ def explode_quotes(game_lines: DataFrame) -> DataFrame:
         F.col("q.over_under").alias("over_under"),
         "arrival_seq",
         F.col("qpos").cast("int").alias("qpos"),
+        *keep,
     )
 
 
@@ -62,11 +64,11 @@ def provider_rank(provider: Column | str, preference: Sequence[str] = PROVIDER_P
     return F.when(prov.isNotNull() & (pos > 0), pos).otherwise(F.lit(len(preference) + 1))
 
 
-def closing_line(quotes: DataFrame, preference: Sequence[str] = PROVIDER_PREFERENCE) -> DataFrame:
+def closing_line(quotes: DataFrame, preference: Sequence[str] = PROVIDER_PREFERENCE, keep: Sequence[str] = ()) -> DataFrame:
     """One quote per parsed game id: ``game_id, closing_total, closing_spread, provider``.
 
     ``quotes`` is the output of :func:`explode_quotes`. The chosen quote's
-    spread is kept even when NULL; no other quote fills it in.
+    spread is kept even when NULL; no other quote fills it in. ``keep`` names further columns of the chosen quote.
     """
     ranked = quotes.where(F.col("game_id").isNotNull()).withColumn(
         "provider_rank", provider_rank("provider", preference))
@@ -76,6 +78,7 @@ def closing_line(quotes: DataFrame, preference: Sequence[str] = PROVIDER_PREFERE
         F.col("over_under").alias("closing_total"),
         F.col("spread").alias("closing_spread"),
         "provider",
+        *keep,
     )
 
 

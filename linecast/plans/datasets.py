@@ -71,10 +71,14 @@ def totals_dataset(games: DataFrame, game_lines: DataFrame | None = None,
 
 def labelled_games(games: DataFrame, game_lines: DataFrame) -> DataFrame:
     """Played regular-season games with a line, pushes removed, labelled ``went_over``."""
-    joined = games_with_closing_line(games, game_lines).where(
-        F.col("home_points").isNotNull() & F.col("away_points").isNotNull())
+    return label(games_with_closing_line(games, game_lines))
+
+
+def label(lined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`labelled_games` from games with their closing line; ``keep`` names further columns to carry along."""
+    played = lined.where(F.col("home_points").isNotNull() & F.col("away_points").isNotNull())
     total = F.col("home_points") + F.col("away_points")
-    return joined.where(total.cast("double") != F.col("closing_total")).select(
+    return played.where(total.cast("double") != F.col("closing_total")).select(
         "game_id", "season",
         kickoff_timestamp("start_date").alias("date"),
         "home_team", "away_team", "home_points", "away_points",
@@ -82,6 +86,7 @@ def labelled_games(games: DataFrame, game_lines: DataFrame) -> DataFrame:
         F.col("closing_spread").alias("spread"),
         total.alias("total_points"),
         (total.cast("double") > F.col("closing_total")).cast("int").alias("went_over"),
+        *keep,
     )
 
 
