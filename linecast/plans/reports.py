@@ -9,6 +9,7 @@ from linecast.functions.columns import folded_name, has_total_count, kickoff_tim
 from linecast.operators.quotes import closing_line, explode_quotes
 from linecast.operators.schedule import rest_days
 from linecast.operators.season_sketches import answer_ranges, summarise_seasons
+from linecast.operators.team_strength import adjusted_strength
 from linecast.plans.datasets import first_arrival_games, games_with_closing_line, totals_dataset
 from linecast.session import fresh_output_dir
 from linecast.sources.tables import read_table
@@ -210,3 +211,10 @@ def season_range_quotes_query(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_output_dir(spark, "season-summaries")
     summarise_seasons(explode_quotes(read_table(spark, root, "game_lines"))).write.parquet(path)
     return answer_ranges(spark.read.parquet(path))
+
+
+def opponent_adjusted_ratings_query(spark: SparkSession, root: str) -> DataFrame:
+    """Offence and defence of every team and season from its regular-season results, adjusted for its opponents."""
+    games = first_arrival_games(read_table(spark, root, "games"))
+    return adjusted_strength(games.where(
+        "season_type = 'regular' AND home_points IS NOT NULL AND away_points IS NOT NULL AND home_team <> away_team"))
