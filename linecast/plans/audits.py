@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from linecast.functions.columns import usable_key
 from linecast.operators.dedup import first_arrival
+from linecast.operators.drift import season_drift
 from linecast.operators.form import latest_before
 from linecast.operators.quotes import closing_line, explode_quotes
 from linecast.plans.datasets import label, regular_first_arrival
+from linecast.plans.features import MODEL_INPUTS, FeatureInputs, feature_table
+from linecast.plans.splits import walk_forward_folds
 from linecast.session import checkpoint_dir
 from linecast.sources.tables import read_table
 
@@ -48,3 +51,19 @@ def lookahead_audit(games: DataFrame, game_lines: DataFrame, team_game_stats: Da
 def lookahead_audit_query(spark: SparkSession, root: str) -> DataFrame:
     """Modelled games with the number of inputs that were received only after kick-off."""
     return lookahead_audit(*[read_table(spark, root, name) for name in ("games", "game_lines", "team_game_stats")])
+
+
+DRIFT_SCHEMA = "test_season int, feature string, train_mean double, test_mean double, ks double"
+
+
+def feature_drift(table: DataFrame) -> DataFrame:
+    """For each walk-forward season and model input: its means and its largest distance from the earlier seasons' values."""
+    folds = [(r.test_season, r.train_rows, r.test_rows) for r in walk_forward_folds(table).collect()]  # one row per season
+    if not folds:
+        return table.sparkSession.createDataFrame([], DRIFT_SCHEMA)
+    return season_drift(table, MODEL_INPUTS, folds)
+
+
+def feature_drift_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model input of a test season has moved from the seasons that its model is trained on."""
+    return feature_drift(feature_table(FeatureInputs.read(spark, root)).checkpoint())
