@@ -2,12 +2,12 @@
 
 A streaming aggregation keyed by ``game_id`` keeps each game's first delivery
 (lowest ``arrival_seq``) in Spark's state store. Files may come in any order: a
-delivery that turns out to be earlier than the one known replaces it. In update mode a
-micro-batch hands over only the games it touched.
+delivery that turns out to be earlier than the one known replaces it. The state also
+remembers the micro-batch that brought it, so a batch knows which of the games it
+touched have a new first delivery, and never reads earlier output.
 
-The output is a log, partitioned by season and micro-batch. A batch writes the touched
-games whose first delivery isn't in the log yet; only the seasons that it touches
-are read for that. Where a game has several rows, the one that arrived first counts
+The output is a log, partitioned by season and micro-batch, of these new first
+deliveries. Where a game has several rows, the one that arrived first counts
 (:func:`read_ingested`). Offsets and state live under the checkpoint location, and a
 replayed batch rewrites exactly its own partitions, so no row is written twice.
 """
@@ -29,11 +29,15 @@ OUTPUT_SCHEMA = ("game_id long, season int, week int, season_type string, start_
 
 
 def first_deliveries(games: DataFrame) -> DataFrame:
-    """Per non-null ``game_id``: its first delivery, as a struct ``_first``."""
+    """Per non-null ``game_id``: its first delivery as a struct ``_first``, and ``_touched``, the time of the last batch with the game.
+
+    A micro-batch has one time, also when it is replayed. Of copies of a delivery, the one read first counts.
+    """
     values = [c for c in STREAM_GAME_COLUMNS if c not in ("game_id", "actual_total")]
-    return (games.where(F.col("game_id").isNotNull())
+    return (games.where(F.col("game_id").isNotNull()).withColumn("_batch_time", F.current_timestamp())
             .groupBy("game_id")
-            .agg(F.min_by(F.struct(*values), F.col("arrival_seq")).alias("_first")))
+            .agg(F.min_by(F.struct(*values, "_batch_time"), F.struct("arrival_seq", "_batch_time")).alias("_first"),
+                 F.max("_batch_time").alias("_touched")))
 
 
 def game_rows(firsts: DataFrame) -> DataFrame:
@@ -46,19 +50,11 @@ def game_rows(firsts: DataFrame) -> DataFrame:
 
 
 def write_new_games(touched: DataFrame, batch_id: int, output_path: str) -> None:
-    """Write the touched games whose first delivery no earlier batch has written."""
-    spark = touched.sparkSession
-    rows = game_rows(touched).persist()
-    try:
-        seasons = [r.season for r in rows.select("season").distinct().collect()]
-        in_seasons = F.col("season").isin([s for s in seasons if s is not None]) | F.col("season").isNull()
-        earlier = (_log(spark, output_path).where(in_seasons & (F.col("batch") < batch_id))
-                   .select("game_id", "arrival_seq"))
-        (rows.join(earlier, ["game_id", "arrival_seq"], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season", "batch").parquet(output_path))
-    finally:
-        rows.unpersist()
+    """Write the touched games whose first delivery came with this batch."""
+    changed = touched.where(F.col("_first._batch_time") == F.col("_touched"))
+    (game_rows(changed).withColumn("batch", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("season", "batch").parquet(output_path))
 
 
 def create_output_table(spark: SparkSession, output_path: str) -> None:

@@ -133,3 +133,17 @@ def test_replayed_batch_writes_nothing_twice(spark, small_root):
     got = game_stream.read_ingested(spark, out)
     expected = datasets.first_arrival_games(games).select("game_id", "arrival_seq")
     assert sorted(got.select("game_id", "arrival_seq").collect()) == sorted(expected.collect())
+
+
+def test_a_batch_writes_only_new_first_deliveries(spark):
+    schema = "game_id long, season int, week int, season_type string, start_date string, home_team string, away_team string, home_points int, away_points int, arrival_seq long"
+    work = tempfile.mkdtemp(prefix="stream-changes-")
+    source, out, ckpt = (os.path.join(work, d) for d in ("source", "out", "ckpt"))
+    # Made up for the test: a first delivery, a later correction with a copy of the first, then an earlier delivery.
+    for rows in ([(1, 5), (2, 6)], [(1, 7), (1, 5), (3, 8)], [(2, 4), (3, 9)]):
+        games = [(game, 2020, 1, "regular", None, "a", "b", seq, 0, seq) for game, seq in rows]
+        spark.createDataFrame(games, schema).coalesce(1).write.mode("append").parquet(source)
+        game_stream.ingest_games_stream(spark, source, spark.createDataFrame([], schema).schema, out, ckpt)
+    log = spark.read.parquet(out)
+    assert sorted((r.batch, r.game_id, r.arrival_seq) for r in log.collect()) == [(0, 1, 5), (0, 2, 6), (1, 3, 8), (2, 2, 4)]
+    assert {r.game_id: r.arrival_seq for r in game_stream.read_ingested(spark, out).collect()} == {1: 5, 2: 4, 3: 8}
