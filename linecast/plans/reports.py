@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecast.functions.columns import folded_name, has_total_count, kickoff_timestamp, points_total, usable_key, whole_number
+from linecast.operators.changes import row_changes
 from linecast.operators.quotes import closing_line, explode_quotes
 from linecast.operators.schedule import rest_days
 from linecast.operators.season_sketches import answer_ranges, summarise_seasons
@@ -218,3 +219,18 @@ def opponent_adjusted_ratings_query(spark: SparkSession, root: str) -> DataFrame
     games = first_arrival_games(read_table(spark, root, "games"))
     return adjusted_strength(games.where(
         "season_type = 'regular' AND home_points IS NOT NULL AND away_points IS NOT NULL AND home_team <> away_team"))
+
+
+def totals_changes(games: DataFrame, game_lines: DataFrame, days: int = 365) -> DataFrame:
+    """Rows of the totals dataset that a run on all deliveries adds to or removes from a run ``days`` before the last delivery of a game.
+
+    A line changes when a more preferred bookmaker's quote comes later.
+    """
+    last = games.agg(F.max("received_at")).first()[0]
+    earlier = F.col("received_at") <= F.lit(last).cast("timestamp") - F.expr(f"INTERVAL {days} DAYS")
+    return row_changes(totals_dataset(games.where(earlier), game_lines.where(earlier)), totals_dataset(games, game_lines))
+
+
+def totals_changes_query(spark: SparkSession, root: str) -> DataFrame:
+    """What the last year's deliveries have changed in the totals dataset."""
+    return totals_changes(read_table(spark, root, "games"), read_table(spark, root, "game_lines"))
