@@ -55,3 +55,33 @@ def test_unmatched_teams_suggest_the_feeds_spelling(spark):
         ("sp", "Ohio ", 2, "Ohio"), ("sp", None, 1, None),
         ("fpi", "Ohio ", 2, None), ("fpi", "Iowa", 1, None), ("fpi", None, 1, None),
         ("returning", "Ohio ", 2, "Ohio"), ("returning", None, 1, None)}
+
+
+def test_game_rows_move_once_per_side_however_many_ratings_are_attached(spark):
+    # Made up for the test; "b" has no SP+ rating and no efficiency, "a" no FPI.
+    games = spark.createDataFrame(
+        [(1, 2020, 1, "regular", "2020-09-05T16:00:00.000Z", False, True, "a", "b", 21, 14, None, None, 1)],
+        "game_id long, season int, week int, season_type string, start_date string, neutral_site boolean, conference_game boolean, "
+        "home_team string, away_team string, home_points int, away_points int, venue string, venue_id long, arrival_seq long")
+    quotes = spark.createDataFrame([(1, "Bovada", -3.0, 40.5, 1, 0)],
+                                   "game_id long, provider string, spread double, over_under double, arrival_seq long, qpos int")
+
+    def table(keys, group, row):
+        return spark.createDataFrame([row + tuple(float(i) for i in range(len(group)))],
+                                     ", ".join([keys, "team string", *[f"{src} double" for src, _ in group]]))
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        training = datasets.training_dataset(
+            games, quotes=quotes, advanced_stats=table("game_id long", datasets.EFFICIENCY_GROUP, (1, "a")),
+            sp_ratings=table("season int", datasets.SP_GROUP, (2020, "a")), fpi_ratings=table("season int", datasets.FPI_GROUP, (2020, "b")))
+        plan = training._jdf.queryExecution().executedPlan().toString()
+        row = training.first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # Per side one move of the games and one of the ratings.
+    assert [sum(f"{side}_team" in line for line in moves) for side in ("home", "away")] == [2, 2], plan
+    assert (row.home_ppa_offense, row.home_success_rate, row.away_success_rate) == (0.0, 1.0, None)
+    assert (row.home_sp_ranking, row.away_sp_ranking, row.home_fpi_resume_rank, row.away_fpi_resume_rank) == (1.0, None, None, 1.0)
