@@ -2,7 +2,8 @@
 
 A game's home points are explained by a season's home level, the home team's offence and the visitors' defence, its away points the other
 way round. Offences and defences are pulled towards 0 by their squares, which makes the least-squares solution unique. It is found by
-conjugate gradients: each step is one join of the season's pairings with the teams' current values and one sum per team. So a
+conjugate gradients: each step is one join of the season's pairings with the teams' current values and one sum per opponent. The
+pairings stay where their team is, so that a step moves only what the teams add to their opponents' sums. A
 season may have any number of teams and games; only a few sums per season reach the driver.
 """
 
@@ -45,9 +46,10 @@ def _with_products(state: DataFrame, pairings: DataFrame) -> DataFrame:
     """Add ``u``, the residuals over the number of games, and ``w``, their product with the equations but for the season's levels."""
     weight = F.col("home") + F.col("away") + 1
     state = state.withColumns({"u_off": F.col("r_off") / weight, "u_def": F.col("r_def") / weight})
-    values = state.select("season", F.col("team").alias("opponent"), "u_off", "u_def")
     n = F.col("home") + F.col("away")
-    met = pairings.select(*KEY, "opponent", n.alias("n")).join(values, ["season", "opponent"]).groupBy(*KEY).agg(
+    # Two teams have met as often from either side, so each team can add to its opponents' sums.
+    sent = pairings.select(*KEY, "opponent", n.alias("n")).join(state.select(*KEY, "u_off", "u_def"), KEY)
+    met = sent.groupBy("season", F.col("opponent").alias("team")).agg(
         F.sum(F.col("n") * F.col("u_off")).alias("met_off"), F.sum(F.col("n") * F.col("u_def")).alias("met_def"))
     return state.join(met, KEY).withColumns(
         {"w_off": F.col("r_off") - F.col("met_def"), "w_def": F.col("r_def") - F.col("met_off")}).drop("met_off", "met_def")
@@ -89,9 +91,10 @@ def adjusted_strength(games: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     home = F.col("at_home")
-    pairings = stored(_sides(games).groupBy(*KEY, "opponent").agg(
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairings = _sides(games).repartition(partitions, *KEY).groupBy(*KEY, "opponent").agg(
         F.sum(home).alias("home"), F.sum(1 - home).alias("away"), F.sum(home * F.col("scored")).alias("scored_home"),
-        F.sum((1 - home) * F.col("scored")).alias("scored_away"), F.sum("allowed").alias("allowed")), "pairings")
+        F.sum((1 - home) * F.col("scored")).alias("scored_away"), F.sum("allowed").alias("allowed")).persist()
     state = _start(pairings)
     last: dict[int, tuple[float, float]] = {}
     step = 0
@@ -113,5 +116,6 @@ def adjusted_strength(games: DataFrame, tolerance: float = TOLERANCE) -> DataFra
             break
         state = _advance(state, spark.createDataFrame(steps, "season int, alpha double, beta double, home_mean double, away_mean double"))
         step += 1
+    pairings.unpersist()
     return state.select("season", "team", (F.col("home") + F.col("away")).alias("games"), F.col("x_off").alias("offense"),
                         F.col("x_def").alias("defense"), (F.col("x_off") + F.col("x_def")).alias("rating"))

@@ -216,7 +216,8 @@ def season_range_quotes_query(spark: SparkSession, root: str) -> DataFrame:
 
 def opponent_adjusted_ratings_query(spark: SparkSession, root: str) -> DataFrame:
     """Offence and defence of every team and season from its regular-season results, adjusted for its opponents."""
-    games = first_arrival_games(read_table(spark, root, "games"))
+    games = first_arrival_games(read_table(spark, root, "games").select(
+        "game_id", "arrival_seq", "season", "season_type", "home_team", "away_team", "home_points", "away_points"))
     return adjusted_strength(games.where(
         "season_type = 'regular' AND home_points IS NOT NULL AND away_points IS NOT NULL AND home_team <> away_team"))
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from linecast.operators import team_strength
 from linecast.operators.team_strength import adjusted_strength
 from linecast.plans import reports
 from linecast.plans.datasets import first_arrival_games
@@ -54,3 +55,24 @@ def test_no_games_give_no_ratings(spark):
 def test_equal_scores_give_zero(spark):
     games = spark.createDataFrame([(2020, "a", "b", 7, 3), (2020, "b", "c", 7, 3)], GAME)  # made up for the test
     assert {tuple(r) for r in adjusted_strength(games).select("games", "offense", "defense").collect()} == {(1, 0.0, 0.0), (2, 0.0, 0.0)}
+
+
+def test_a_step_leaves_the_pairings_where_they_are(spark):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairings = spark.createDataFrame([(2020, "a", "b", 1, 0), (2020, "b", "a", 0, 1)],
+                                     "season int, team string, opponent string, home long, away long").repartition(partitions, *team_strength.KEY).persist()
+    pairings.count()
+    state = spark.createDataFrame([(2020, "a", 1, 0, 2.0, 4.0), (2020, "b", 0, 1, 6.0, 8.0)],
+                                  "season int, team string, home long, away long, r_off double, r_def double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        step = team_strength._with_products(state, pairings)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        found = {r.team: (r.w_off, r.w_def) for r in step.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        pairings.unpersist()
+    # The teams' values, what they add to their opponents' sums, and the teams themselves.
+    assert plan.count("ENSURE_REQUIREMENTS") == 3, plan
+    assert found == {"a": (2.0 - 4.0, 4.0 - 3.0), "b": (6.0 - 2.0, 8.0 - 1.0)}
